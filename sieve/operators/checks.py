@@ -68,22 +68,13 @@ def placeholder_and_sentinels(df: DataFrame, dataset: str) -> DataFrame:
 
 def date_validity(df: DataFrame, dataset: str, columns: list[str], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Unparseable, impossible, future and ancient values of date-string columns."""
-    future_limit = as_of + dt.timedelta(days=1)
 
     def metrics(c, t):
-        v = tx.strip(F.col(c))
-        present = F.col(c).isNotNull() & (v != "")
-        parsed = parse_date(c)
-        impossible = present & impossible_date(c)
-        return {
-            "non_null": F.count_if(present),
-            "unparseable": F.count_if(present & parsed.isNull() & ~impossible_date(c) & ~v.isin(DATE_PLACEHOLDERS)),
-            "impossible": F.count_if(impossible),
-            "future": F.count_if(present & (parsed > F.lit(future_limit))),
-            "ancient": F.count_if(present & (parsed < F.lit(dt.datetime(1900, 1, 1)))),
-        }
+        present = F.col(c).isNotNull() & (tx.strip(F.col(c)) != "")
+        preds = date_validity_predicates(c, as_of)
+        return {"non_null": F.count_if(present), **{k: F.count_if(p) for k, p in preds.items()}}
 
-    return per_column(df, columns, metrics, {k: "bigint" for k in ["non_null", "unparseable", "impossible", "future", "ancient"]}, dataset)
+    return per_column(df, columns, metrics, {k: "bigint" for k in ["non_null", *DATE_VALIDITY_CHECKS]}, dataset)
 
 
 def long_counts(one_row: DataFrame, dataset: str, specs: list[tuple[str, str, str]]) -> DataFrame:
@@ -96,37 +87,53 @@ def long_counts(one_row: DataFrame, dataset: str, specs: list[tuple[str, str, st
     return one_row.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*rows))).where(F.col("violations") > 0)
 
 
+def numeric_predicate(df: DataFrame, c: str, check: str) -> Column:
+    """Row predicate of a numeric check on column ``c``: non_numeric, negative, zero_id,
+    implausible_age or implausible_percentage.  Nulls and NaN never violate."""
+    if isinstance(dtypes(df)[c], T.StringType):
+        x = parse_number(c)
+    else:
+        x = F.col(c).cast("double")
+        x = F.when(F.isnan(x), F.lit(None)).otherwise(x)
+    if check == "non_numeric":
+        return F.col(c).isNotNull() & (tx.strip(F.col(c)) != "") & parse_number(c).isNull()
+    if check == "negative":
+        return x < 0
+    if check == "zero_id":
+        return x == 0
+    if check == "implausible_age":
+        return (x < 0) | (x > 150)
+    if check == "implausible_percentage":
+        return (x < 0) | (x > 100)
+    raise ValueError(check)
+
+
 def numeric_violations(df: DataFrame, dataset: str, checks: list[tuple[str, str]]) -> DataFrame:
-    """Counts of numeric row checks (column, check) with check one of non_numeric, negative,
-    zero_id, implausible_age, implausible_percentage.  Nulls and NaN never violate."""
-    types = dtypes(df)
+    """Counts of numeric row checks (column, check), zero counts omitted."""
     exprs, specs = [], []
     for i, (c, check) in enumerate(checks):
-        if isinstance(types[c], T.StringType):
-            v = tx.strip(F.col(c))
-            x = parse_number(c)
-        else:
-            v = None
-            x = F.col(c).cast("double")
-            x = F.when(F.isnan(x), F.lit(None)).otherwise(x)
-        if check == "non_numeric":
-            pred = F.col(c).isNotNull() & (v != "") & parse_number(c).isNull()
-        elif check == "negative":
-            pred = x < 0
-        elif check == "zero_id":
-            pred = x == 0
-        elif check == "implausible_age":
-            pred = (x < 0) | (x > 150)
-        elif check == "implausible_percentage":
-            pred = (x < 0) | (x > 100)
-        else:
-            raise ValueError(check)
-        alias = f"v{i}"
-        exprs.append(F.count_if(pred).alias(alias))
-        specs.append((c, check, alias))
+        exprs.append(F.count_if(numeric_predicate(df, c, check)).alias(f"v{i}"))
+        specs.append((c, check, f"v{i}"))
     return long_counts(df.agg(*exprs), dataset, specs)
 
 
+DATE_VALIDITY_CHECKS = ["unparseable", "impossible", "future", "ancient"]
+
+
+def date_validity_predicates(c: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, Column]:
+    """Row predicates of the date validity checks on a date-string column."""
+    v = tx.strip(F.col(c))
+    present = F.col(c).isNotNull() & (v != "")
+    parsed = parse_date(c)
+    impossible = present & impossible_date(c)
+    return {
+        "unparseable": present & parsed.isNull() & ~impossible_date(c) & ~v.isin(DATE_PLACEHOLDERS),
+        "impossible": impossible,
+        "future": present & (parsed > F.lit(as_of + dt.timedelta(days=1))),
+        "ancient": present & (parsed < F.lit(dt.datetime(1900, 1, 1))),
+    }
+
+
 def digit_patterns(df: DataFrame, dataset: str, min_values: int = 10) -> DataFrame:
     """Digit-only values and leading-zero numbers in string columns."""
 

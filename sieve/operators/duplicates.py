@@ -45,16 +45,16 @@ def latest_per_key(df: DataFrame, key: Column, order: list[Column]) -> DataFrame
     return best.select("_best._row.*")
 
 
-def flag_repeats(df: DataFrame, flag: str = "_is_duplicate", salts: int = FLAG_SALTS) -> DataFrame:
-    """All rows plus ``flag``: false for exactly one row of every group of identical rows
-    (null equals null), true for the others.
+def flag_repeats(df: DataFrame, flag: str = "_is_duplicate", salts: int = FLAG_SALTS, keys: list[str] | None = None) -> DataFrame:
+    """All rows plus ``flag``: false for exactly one row of every group of rows equal in
+    ``keys`` (default: all columns; null equals null), true for the others.
 
     Each group is split into ``salts`` sub-groups by a hash of a per-row id; a window numbers
     rows inside sub-groups, and the smallest salt present in a group (a map-side combined
     aggregate, one row per group) decides which sub-group's first row stays unflagged.
     The row id derives from the scan's split and position, which a retried task reproduces.
     """
-    cols = df.columns
+    cols = keys or df.columns
     with_salt = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
         "_salt", F.pmod(F.xxhash64("_rid"), F.lit(salts))
     )
@@ -65,7 +65,7 @@ def flag_repeats(df: DataFrame, flag: str = "_is_duplicate", salts: int = FLAG_S
     cond = [numbered[c].eqNullSafe(first_salt[c]) for c in cols]
     joined = numbered.join(first_salt, cond, "inner")
     keep = (numbered["_salt"] == first_salt["_min_salt"]) & (numbered["_rn"] == 1)
-    return joined.select(*[numbered[c] for c in cols], (~keep).alias(flag))
+    return joined.select(*[numbered[c] for c in df.columns], (~keep).alias(flag))
 
 
 def business_key_summary(df: DataFrame, dataset: str, key: str, placeholders: list[str]) -> DataFrame:
