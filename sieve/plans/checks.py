@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sieve.functions.numbers import clean_double, parse_amount
 from sieve.functions.text import strip
-from sieve.operators import checks, distribution, domain
+from sieve.operators import checks, distribution, domain, neardup, outliers
 from sieve.operators.metrics import union_all
 from sieve.plans.profiling import ASSESSED_TABLES, DATE_STRING_COLUMNS, TEXT_TABLES
 from sieve.sources.landing import read_table
@@ -202,3 +202,21 @@ def contact_ambiguous_booleans(spark: SparkSession, base: str) -> DataFrame:
 def frequent_placeholders(spark: SparkSession, base: str) -> DataFrame:
     """Frequent values that look like placeholders."""
     return union_all([distribution.systematic_placeholders(read_table(spark, base, t), t) for t in TEXT_TABLES])
+
+
+def contact_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of contact ids whose name, e-mail, phone and city read alike (token-sorted
+    similarity at or above 0.92)."""
+    contacts = read_table(spark, base, "contacts")
+    fields = ["full_name", "email", "phone", "city"]
+    present = contacts.where(F.greatest(*[F.col(c).isNotNull() for c in fields]))
+    text = F.concat_ws(" | ", *[F.coalesce(F.col(c), F.lit("None")) for c in fields])
+    pairs = neardup.near_duplicate_pairs(present, "contact_id", text)
+    return pairs.select(F.col("id_a").alias("contact_id_a"), F.col("id_b").alias("contact_id_b"), "similarity")
+
+
+def order_line_multivariate_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines far from the joint distribution of quantity, price, discount and amount
+    (squared Mahalanobis distance in the top 2 %)."""
+    lines = read_table(spark, base, "order_lines")
+    return outliers.mahalanobis_outliers(lines, "line_id", ["qty", "unit_price", "discount_pct", "line_amount"]).where("is_outlier")
