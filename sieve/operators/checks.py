@@ -16,7 +16,7 @@ from sieve.functions import text as tx
 from sieve.functions.dates import DEFAULT_AS_OF, impossible_date, parse_date
 from sieve.functions.numbers import parse_number
 from sieve.functions.pii import COLUMN_PATTERNS, FREE_TEXT_PATTERNS, SENSITIVE_NAME_KEYWORDS, column_pattern_match
-from sieve.operators.metrics import dtypes, per_column, string_columns, union_all
+from sieve.operators.metrics import dtypes, per_column, per_value, string_columns, union_all
 
 HYGIENE_CHECKS = ["padded", "blank", "empty", "double_space", "html", "punct_only", "control", "non_ascii", "mojibake"]
 
@@ -24,8 +24,8 @@ HYGIENE_CHECKS = ["padded", "blank", "empty", "double_space", "html", "punct_onl
 DATE_PLACEHOLDERS = ["0000-00-00", "1900-01-01", "9999-12-31"]
 
 
-def hygiene_predicates(c: str) -> dict[str, Column]:
-    col = F.col(c)
+def hygiene_predicates(c) -> dict[str, Column]:
+    col = tx.col_(c)
     return {
         "padded": tx.is_padded(col),
         "blank": tx.is_blank(col),
@@ -43,10 +43,10 @@ def text_hygiene(df: DataFrame, dataset: str, columns: list[str] | None = None)
     """Counts of text hygiene problems per string column (over non-null values)."""
     columns = columns if columns is not None else string_columns(df)
 
-    def metrics(c, t):
-        return {k: F.count_if(F.col(c).isNotNull() & p) for k, p in hygiene_predicates(c).items()}
+    def metrics(v):
+        return {k: F.count_if(v.isNotNull() & p) for k, p in hygiene_predicates(v).items()}
 
-    return per_column(df, columns, metrics, {k: "bigint" for k in HYGIENE_CHECKS}, dataset)
+    return per_value(df, columns, metrics, {k: "bigint" for k in HYGIENE_CHECKS}, dataset)
 
 
 def placeholder_and_sentinels(df: DataFrame, dataset: str) -> DataFrame:

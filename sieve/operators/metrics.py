@@ -79,6 +79,27 @@ def per_column(
     return out
 
 
+def per_value(
+    df: DataFrame,
+    columns: list[str],
+    metric_fn: Callable[[Column], dict[str, Column]],
+    out_types: dict[str, str],
+    dataset: str | None = None,
+) -> DataFrame:
+    """One row per column with metrics of its values, for checks that are the same for every
+    column (text checks on string columns).
+
+    The columns are stacked into (column_name, value) and aggregated by column_name, so each
+    predicate appears once in the plan however many columns there are; partial aggregation
+    leaves one row per column and task for the shuffle."""
+    stacked = stack_values(df, columns)
+    ms = metric_fn(F.col("value"))
+    out = stacked.groupBy("column_name").agg(*[ms[k].cast(t).alias(k) for k, t in out_types.items()])
+    if dataset is not None:
+        out = out.select(F.lit(dataset).alias("dataset"), "*")
+    return out
+
+
 def stack_values(df: DataFrame, columns: list[str], value: Callable[[str], Column] | None = None) -> DataFrame:
     """Long form (column_name, value) of the given columns, one row per input row and column.
 
