@@ -6,9 +6,13 @@ Similarity of two texts: split on white space, sort the tokens, join with one sp
 All-pairs comparison is quadratic, so candidates come from MinHash locality-sensitive
 hashing computed with native expressions:
 
-1. distinct texts are shingled into character 3-grams; shingles present in more than
-   ``max_shingle_share`` of texts (separators, "None") are dropped — at most
-   ``avg shingles / share`` of them exist, so that set has a fixed bound and is broadcast;
+1. distinct texts are shingled into character 3-grams within tokens; shingles present in
+   more than ``max_shingle_share`` of the texts (and in more than ``min_common_texts``) are
+   dropped, since they would put huge numbers of unrelated texts into one bucket — at most
+   ``avg shingles / share`` such shingles exist, so that set has a fixed bound and is
+   broadcast.  Near copies within one very large group of copies lose the shingles they
+   share, so for them recall rests on their distinct shingles (identical copies are always
+   found through the text join below);
 2. ``bands`` x ``rows_per_band`` seeded minimum hashes give one signature per band; texts
    sharing a band signature become candidate pairs;
 3. candidates are filtered by length and by Spark's thresholded Levenshtein distance (a
@@ -80,17 +84,21 @@ def token_sorted(text: Column) -> Column:
 
 
 def near_duplicate_pairs(rows: DataFrame, id_col: str, text: Column, threshold: float = 0.92, bands: int = 24,
-                         rows_per_band: int = 3, max_shingle_share: float = 0.01) -> DataFrame:
+                         rows_per_band: int = 3, max_shingle_share: float = 0.01, min_common_texts: int = 1000) -> DataFrame:
     """Pairs (id_a < id_b) of row ids whose token-sorted texts have similarity >= ``threshold``,
     with the highest similarity per id pair."""
     texts = rows.select(F.col(id_col).alias("id"), token_sorted(text).alias("s")).where("id is not null").distinct()
     distinct = texts.select("s").distinct().withColumn("tid", F.xxhash64("s"))
 
-    shingles = distinct.select(
-        "tid", F.explode(F.array_distinct(F.expr("transform(sequence(1, greatest(length(s) - 2, 1)), i -> substr(s, i, 3))"))).alias("g")
-    )
+    # 3-grams inside each token (a shorter token is its own shingle), so separators between
+    # tokens never form shingles shared by every text
+    tokens = distinct.select("tid", F.explode(F.split("s", " ")).alias("w")).where(F.length("w") > 0)
+    shingles = tokens.select(
+        "tid", F.explode(F.expr("transform(sequence(1, greatest(length(w) - 2, 1)), i -> substr(w, i, 3))")).alias("g")
+    ).distinct()
     n_texts = distinct.count()
-    common = shingles.groupBy("g").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > max_shingle_share * max(n_texts, 1))
+    common_limit = max(max_shingle_share * n_texts, min_common_texts)
+    common = shingles.groupBy("g").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > common_limit)
     informative = shingles.join(F.broadcast(common.select("g")), "g", "left_anti")
 
     seeds = bands * rows_per_band
