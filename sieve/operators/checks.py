@@ -137,15 +137,15 @@ def date_validity_predicates(c: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict
 def digit_patterns(df: DataFrame, dataset: str, min_values: int = 10) -> DataFrame:
     """Digit-only values and leading-zero numbers in string columns."""
 
-    def metrics(c, t):
-        v = tx.strip(F.col(c))
+    def metrics(value):
+        v = tx.strip(value)
         return {
-            "non_null": F.count(F.col(c)),
+            "non_null": F.count(value),
             "digits_only": F.count_if(v.rlike(r"^\d+$")),
             "leading_zero": F.count_if(v.rlike(r"^0\d+$")),
         }
 
-    out = per_column(df, string_columns(df), metrics, {"non_null": "bigint", "digits_only": "bigint", "leading_zero": "bigint"}, dataset)
+    out = per_value(df, string_columns(df), metrics, {"non_null": "bigint", "digits_only": "bigint", "leading_zero": "bigint"}, dataset)
     return out.where((F.col("non_null") >= min_values) & ((F.col("digits_only") > 0) | (F.col("leading_zero") > 0))).select(
         "dataset", "column_name", "non_null", "digits_only", "leading_zero", (F.col("digits_only") / F.col("non_null")).alias("share")
     )
@@ -170,13 +170,13 @@ def sensitive_columns(df: DataFrame, dataset: str) -> DataFrame:
     """Sensitive string columns: a personal-data keyword in the name, or >= 30 % of values
     matching a personal-data pattern."""
 
-    def metrics(c, t):
-        ms = {"non_null": F.count(F.col(c))}
+    def metrics(value):
+        ms = {"non_null": F.count(value)}
         for k in COLUMN_PATTERNS:
-            ms[k] = F.count_if(F.col(c).isNotNull() & column_pattern_match(k, c))
+            ms[k] = F.count_if(value.isNotNull() & column_pattern_match(k, value))
         return ms
 
-    out = per_column(df, string_columns(df), metrics, {"non_null": "bigint", **{k: "bigint" for k in COLUMN_PATTERNS}}, dataset)
+    out = per_value(df, string_columns(df), metrics, {"non_null": "bigint", **{k: "bigint" for k in COLUMN_PATTERNS}}, dataset)
     rates = [F.col(k) / F.col("non_null") for k in COLUMN_PATTERNS]
     best_rate = F.greatest(*rates)
     best = F.lit(None).cast("string")
@@ -228,12 +228,12 @@ def name_format(df: DataFrame, dataset: str, column: str = "full_name", min_valu
 def mixed_numeric_text(df: DataFrame, dataset: str, low: float = 0.2, high: float = 0.8) -> DataFrame:
     """String columns whose numeric share lies strictly between ``low`` and ``high``."""
 
-    def metrics(c, t):
-        v = tx.strip(F.col(c))
-        present = F.col(c).isNotNull() & (v != "")
-        return {"n": F.count_if(present), "num": F.count_if(present & parse_number(c).isNotNull())}
+    def metrics(value):
+        v = tx.strip(value)
+        present = value.isNotNull() & (v != "")
+        return {"n": F.count_if(present), "num": F.count_if(present & parse_number(value).isNotNull())}
 
-    out = per_column(df, string_columns(df), metrics, {"n": "bigint", "num": "bigint"}, dataset)
+    out = per_value(df, string_columns(df), metrics, {"n": "bigint", "num": "bigint"}, dataset)
     rate = F.col("num") / F.col("n")
     return out.where((rate > low) & (rate < high)).select("dataset", "column_name", rate.alias("parse_rate"))
 

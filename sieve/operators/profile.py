@@ -18,6 +18,7 @@ from sieve.operators.metrics import (
     dtypes,
     numeric_columns,
     per_column,
+    per_value,
     stack_values,
     string_columns,
 )
@@ -38,26 +39,27 @@ def numeric_value(c: str, dtype: T.DataType) -> Column:
 
 
 def column_profile(df: DataFrame, dataset: str) -> DataFrame:
-    """Rows, nulls, null fraction, exact distinct non-null count and key candidacy per column."""
-    types = dtypes(df)
+    """Rows, nulls, null fraction, exact distinct non-null count and key candidacy per column.
 
-    def metrics(c, t):
-        return {
-            "null_count": F.count_if(F.col(c).isNull()),
-            "distinct_count": F.count_distinct(F.col(c)),
-        }
+    Values are stacked as text (doubles normalised so that -0.0 and 0.0 are one value) and
+    counted per (column, value) — a map-side combined aggregation — then per column."""
+    types = dtypes(df)
 
-    out = per_column(
-        df,
-        df.columns,
-        metrics,
-        {"row_count": "bigint", "null_count": "bigint", "distinct_count": "bigint"},
-        dataset,
-        table_metrics={"row_count": F.count(F.lit(1))},
+    def as_text(c: str) -> Column:
+        x = F.col(c)
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            x = x + F.lit(0.0)
+        return x.cast("string")
+
+    freq = stack_values(df, df.columns, as_text).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    out = freq.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.count("value").cast("bigint").alias("distinct_count"),
     )
     type_map = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(spark_type_name(types[c])))])
     return out.select(
-        "dataset",
+        F.lit(dataset).alias("dataset"),
         "column_name",
         F.element_at(type_map, F.col("column_name")).alias("data_type"),
         "row_count",
@@ -70,38 +72,30 @@ def column_profile(df: DataFrame, dataset: str) -> DataFrame:
 
 def numeric_profile(df: DataFrame, dataset: str, columns: list[str] | None = None) -> DataFrame:
     """n, min, max, mean, median, sample std, p5, p95, adjusted skew, excess kurtosis and zeros
-    per numeric column, over non-null, non-NaN values; quantiles interpolate linearly."""
-    columns = columns if columns is not None else numeric_columns(df)
-
-    def metrics(c, t):
-        x = numeric_value(c, t)
-        return {
-            "n": F.count(x),
-            "min": F.min(x),
-            "max": F.max(x),
-            "mean": F.avg(x),
-            "q": F.percentile(x, F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95))),
-            "std": F.stddev_samp(x),
-            "g1": F.skewness(x),
-            "kurtosis": F.kurtosis(x),
-            "zeros": F.count_if(x == 0),
-        }
+    per numeric column, over non-null, non-NaN values; quantiles interpolate linearly.
 
-    out = per_column(
-        df,
-        columns,
-        metrics,
-        {
-            "n": "bigint", "min": "double", "max": "double", "mean": "double", "q": "array<double>",
-            "std": "double", "g1": "double", "kurtosis": "double", "zeros": "bigint",
-        },
-        dataset,
+    Columns are stacked as doubles and aggregated per column, so the columns of a table are
+    profiled in parallel tasks after one shuffle of partial aggregates."""
+    columns = columns if columns is not None else numeric_columns(df)
+    types = dtypes(df)
+    stacked = stack_values(df, columns, lambda c: numeric_value(c, types[c]))
+    x = F.col("value")
+    out = stacked.groupBy("column_name").agg(
+        F.count(x).alias("n"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        F.avg(x).alias("mean"),
+        F.percentile(x, F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95))).alias("q"),
+        F.stddev_samp(x).alias("std"),
+        F.skewness(x).alias("g1"),
+        F.kurtosis(x).alias("kurtosis"),
+        F.count_if(x == 0).alias("zeros"),
     )
     n = F.col("n")
     return out.select(
-        "dataset",
+        F.lit(dataset).alias("dataset"),
         "column_name",
-        "n",
+        n.cast("bigint").alias("n"),
         "min",
         "max",
         "mean",
@@ -111,7 +105,7 @@ def numeric_profile(df: DataFrame, dataset: str, columns: list[str] | None = Non
         F.when(n >= 8, F.col("q")[2]).alias("p95"),
         F.when(n >= 8, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skew"),
         "kurtosis",
-        "zeros",
+        F.col("zeros").cast("bigint").alias("zeros"),
     )
 
 
@@ -254,17 +248,17 @@ def type_hints(df: DataFrame, dataset: str, columns: list[str] | None = None) ->
     """What each string column really holds: numeric-like, datetime-like, boolean-like, string."""
     columns = columns if columns is not None else string_columns(df)
 
-    def metrics(c, t):
-        v = strip(F.col(c))
-        present = F.col(c).isNotNull() & (v != "")
+    def metrics(value: Column) -> dict[str, Column]:
+        v = strip(value)
+        present = value.isNotNull() & (v != "")
         return {
             "n": F.count_if(present),
-            "num": F.count_if(present & parse_number(c).isNotNull()),
-            "date": F.count_if(present & parse_date(c).isNotNull() & v.rlike("[-/]")),
+            "num": F.count_if(present & parse_number(value).isNotNull()),
+            "date": F.count_if(present & parse_date(value).isNotNull() & v.rlike("[-/]")),
             "bool": F.count_if(present & F.lower(v).isin(BOOLEAN_TOKENS)),
         }
 
-    out = per_column(df, columns, metrics, {"n": "bigint", "num": "bigint", "date": "bigint", "bool": "bigint"}, dataset)
+    out = per_value(df, columns, metrics, {"n": "bigint", "num": "bigint", "date": "bigint", "bool": "bigint"}, dataset)
     n = F.col("n")
     num_rate, date_rate, bool_rate = F.col("num") / n, F.col("date") / n, F.col("bool") / n
     return out.select(

@@ -13,7 +13,7 @@ from sieve.functions.dates import parse_date
 from sieve.functions.ids import GSTIN_PATTERN, PAN_PATTERN, remove_spaces
 from sieve.functions.phone import phone_bucket
 from sieve.functions.text import strip
-from sieve.operators.metrics import per_column, stack_values, string_columns
+from sieve.operators.metrics import per_value, stack_values, string_columns
 from sieve.operators.profile import BOOLEAN_TOKENS
 
 # Column-name fragments that mark a phone column.
@@ -43,27 +43,27 @@ def semantic_types(df: DataFrame, dataset: str, columns: list[str] | None = None
     """
     columns = columns if columns is not None else string_columns(df)
 
-    def metrics(c, t):
-        v = strip(F.col(c))
-        nn = F.col(c).isNotNull()
-        compact = remove_spaces(F.col(c))
+    def metrics(value: Column) -> dict[str, Column]:
+        v = strip(value)
+        nn = value.isNotNull()
+        compact = remove_spaces(value)
         national = compact.rlike(r"^[2-9][0-9]{11}$") | F.upper(compact).rlike(PAN_PATTERN) | F.upper(compact).rlike(GSTIN_PATTERN)
         return {
-            "n": F.count(F.col(c)),
+            "n": F.count(value),
             "uuid": F.count_if(nn & v.rlike(UUID_PATTERN)),
             "ip": F.count_if(nn & v.rlike(IP_PATTERN)),
             "url": F.count_if(nn & v.rlike(URL_PATTERN)),
             "email": F.count_if(nn & v.contains("@")),
             "bool": F.count_if(nn & F.lower(v).isin(BOOLEAN_TOKENS)),
             "iso": F.count_if(nn & v.rlike(ISO_DATE_PATTERN)),
-            "date": F.count_if(nn & parse_date(c).isNotNull()),
+            "date": F.count_if(nn & parse_date(value).isNotNull()),
             "national": F.count_if(nn & national),
             "digits": F.count_if(nn & v.rlike(r"^\d+$")),
-            "mean_len": F.avg(F.length(F.col(c))),
+            "mean_len": F.avg(F.length(value)),
         }
 
     kinds = ["n", "uuid", "ip", "url", "email", "bool", "iso", "date", "national", "digits"]
-    out = per_column(df, columns, metrics, {**{k: "bigint" for k in kinds}, "mean_len": "double"}, dataset)
+    out = per_value(df, columns, metrics, {**{k: "bigint" for k in kinds}, "mean_len": "double"}, dataset)
     n = F.col("n")
 
     def rate(k: str) -> Column:

@@ -104,9 +104,10 @@ def validated_orders(raw: DataFrame) -> DataFrame:
     return with_reasons.withColumn("is_valid", valid)
 
 
-def clean_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(clean orders, invalid rows with reasons, valid rows) of raw order headers."""
-    v = validated_orders(raw)
+def clean_orders(raw: DataFrame, validated: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(clean orders, invalid rows with reasons, valid rows) of raw order headers; pass the
+    output of ``validated_orders`` (for instance a staged copy) to avoid validating twice."""
+    v = validated if validated is not None else validated_orders(raw)
     valid = v.where("is_valid").select(*[F.col(f"c_{out}").alias(out) for out, _, _ in ORDER_COLUMNS], "ingested_at", "src_file")
     order = [F.col("updated_at"), F.col("ingested_at"), F.col("src_file"), F.col("status"), F.col("amount"), F.col("currency")]
     kept = latest_per_key(valid, F.col("order_id"), order).select(*[out for out, _, _ in ORDER_COLUMNS])
@@ -116,8 +117,12 @@ def clean_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def run_order_load(spark: SparkSession, raw: DataFrame, out_dir: str, run_id: str) -> dict[str, DataFrame]:
     """Load raw order headers into ``out_dir``: quarantine (append), clean orders (overwrite),
-    reconciliation and run-log rows (append).  Returns the written tables."""
-    clean, invalid, valid = clean_orders(raw)
+    reconciliation and run-log rows (append).  Returns the written tables.
+
+    Validation (all parsing and pattern matching) runs once: its result is staged as a table
+    and every output is derived from the staged files."""
+    staged = write_and_read(validated_orders(raw), f"{out_dir}/orders_staging")
+    clean, invalid, valid = clean_orders(raw, staged)
     append_table(invalid.withColumn("run_id", F.lit(run_id)), f"{out_dir}/orders_quarantine")
     written = write_and_read(clean, f"{out_dir}/orders_clean")
     quarantined = spark.read.parquet(f"{out_dir}/orders_quarantine").where(F.col("run_id") == run_id)

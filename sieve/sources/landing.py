@@ -100,7 +100,17 @@ def read_table(spark: SparkSession, base: str, name: str, declared: bool = True)
     reader = spark.read
     if declared and name in LANDING_SCHEMAS:
         reader = reader.schema(LANDING_SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    return spread(reader.parquet(table_path(base, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores (a small or
+    unsplittable file) over all cores, so per-row work does not run in one task.  Inputs
+    with enough splits — every large table — are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
