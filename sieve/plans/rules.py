@@ -133,17 +133,28 @@ def apply_quality_rules(spark: SparkSession, base: str, samples: int = 5) -> Dat
     """Every enabled rule evaluated on its dataset: violations and up to ``samples`` sample
     rows (as JSON, smallest first) per rule."""
     rules = load_rules(read_table(spark, base, "quality_rules"))
-    violating = []
-    for r in rules:
-        df = read_table(spark, base, r["dataset"])
-        if r["rule_type"] in ("functional_dependency", "allowed_pairs"):
-            bad = grouped_rule_violations(df, r, spark, base)
-        else:
-            bad = df.where(rule_predicate(df, r))
+    grouped_types = ("functional_dependency", "allowed_pairs")
+
+    def sample_of(df: DataFrame, r: dict) -> Column:
         key = PRIMARY_KEYS.get(r["dataset"])
         cols = [x for x in [key, r["column_name"]] + list(r["params"].get("columns", [])) if x and x in df.columns]
-        sample = F.to_json(F.struct(*dict.fromkeys(cols)))
-        violating.append(bad.select(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"), sample.alias("sample")))
+        return F.to_json(F.struct(*dict.fromkeys(cols)), {"ignoreNullFields": "false"})
+
+    violating = []
+    for ds in sorted({r["dataset"] for r in rules}):
+        df = read_table(spark, base, ds)
+        row_rules = [r for r in rules if r["dataset"] == ds and r["rule_type"] not in grouped_types]
+        if row_rules:
+            # one scan per dataset: every row emits one (rule_id, sample) per rule it violates
+            hits = F.array_compact(F.array(*[
+                F.when(rule_predicate(df, r), F.struct(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"), sample_of(df, r).alias("sample")))
+                for r in row_rules
+            ]))
+            violating.append(df.select(F.inline(hits)))
+        for r in rules:
+            if r["dataset"] == ds and r["rule_type"] in grouped_types:
+                bad = grouped_rule_violations(df, r, spark, base)
+                violating.append(bad.select(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"), sample_of(df, r).alias("sample")))
     all_bad = union_all(violating)
     counts = all_bad.groupBy("rule_id").agg(F.count(F.lit(1)).alias("violations"))
     top = all_bad.withColumn("_r", F.row_number().over(Window.partitionBy("rule_id").orderBy("sample"))).where(F.col("_r") <= samples)
