@@ -220,3 +220,25 @@ def order_line_multivariate_outliers(spark: SparkSession, base: str) -> DataFram
     (squared Mahalanobis distance in the top 2 %)."""
     lines = read_table(spark, base, "order_lines")
     return outliers.mahalanobis_outliers(lines, "line_id", ["qty", "unit_price", "discount_pct", "line_amount"]).where("is_outlier")
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the tests as second opinions.
+# Trimming removes white space at both ends, as the library's strip does for ASCII text.
+
+CONDITIONAL_RULES_SQL = """
+WITH o AS (
+  SELECT lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS s,
+         ship_date, closed_date, refund_amount, discount_amount FROM order_headers)
+SELECT 'ship_date_when_shipped' AS rule, 'order_headers' AS dataset,
+       count(*) FILTER (WHERE s = 'shipped' AND (ship_date IS NULL OR regexp_replace(ship_date, '^\\s+|\\s+$', '', 'g') = '')) AS violations FROM o
+UNION ALL
+SELECT 'closed_date_when_closed', 'order_headers',
+       count(*) FILTER (WHERE s = 'closed' AND (closed_date IS NULL OR regexp_replace(closed_date, '^\\s+|\\s+$', '', 'g') = '')) FROM o
+UNION ALL
+SELECT 'refund_xor_discount', 'order_headers',
+       count(*) FILTER (WHERE refund_amount IS NOT NULL AND discount_amount IS NOT NULL) FROM o
+UNION ALL
+SELECT 'contact_reachable', 'contacts',
+       count(*) FILTER (WHERE (email IS NULL OR regexp_replace(email, '^\\s+|\\s+$', '', 'g') = '')
+                          AND (phone IS NULL OR regexp_replace(phone, '^\\s+|\\s+$', '', 'g') = '')) FROM contacts
+"""

@@ -140,3 +140,14 @@ def order_lines_correlations(spark: SparkSession, base: str) -> DataFrame:
 
 def string_columns_of(spark: SparkSession, base: str, table: str) -> list[str]:
     return string_columns(read_table(spark, base, table))
+
+
+# Reference SQL (DuckDB dialect) of the correlation job, used by the tests as a second opinion.
+ORDER_LINE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+       count(*) FILTER (WHERE ok) AS n,
+       CASE WHEN count(*) FILTER (WHERE ok) >= 2 AND var_samp({a}) FILTER (WHERE ok) > 0 AND var_samp({b}) FILTER (WHERE ok) > 0
+            THEN corr({a}, {b}) FILTER (WHERE ok) END AS r
+FROM (SELECT *, {a} IS NOT NULL AND NOT isnan({a}) AND {b} IS NOT NULL AND NOT isnan({b}) AS ok FROM order_lines)"""
+    for a, b in [tuple(sorted(p)) for p in combinations(CORRELATION_COLUMNS, 2)]
+)

@@ -120,3 +120,59 @@ def all_row_counts(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t in LANDING_TABLES + REFERENCE_TABLES
     ])
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the tests as second opinions.
+
+ROW_COUNTS_SQL = """
+SELECT 'contacts' AS table_name, count(*) AS rows FROM contacts
+UNION ALL SELECT 'contact_changes', count(*) FROM contact_changes
+UNION ALL SELECT 'order_headers', count(*) FROM order_headers
+UNION ALL SELECT 'order_lines', count(*) FROM order_lines
+UNION ALL SELECT 'product_feed', count(*) FROM product_feed
+UNION ALL SELECT 'landing_events', count(*) FROM landing_events
+UNION ALL SELECT 'state_codes', count(*) FROM state_codes
+UNION ALL SELECT 'mail_domains', count(*) FROM mail_domains
+UNION ALL SELECT 'quality_rules', count(*) FROM quality_rules
+"""
+
+ORPHAN_FOREIGN_KEYS_SQL = """
+SELECT 'order_headers.contact_id -> contacts.contact_id' AS relationship, CAST(contact_id AS VARCHAR) AS key_value, count(*) AS rows
+FROM order_headers WHERE contact_id IS NOT NULL
+  AND contact_id NOT IN (SELECT contact_id FROM contacts WHERE contact_id IS NOT NULL)
+GROUP BY contact_id
+UNION ALL
+SELECT 'order_lines.order_id -> order_headers.order_id', order_id, count(*)
+FROM order_lines WHERE order_id IS NOT NULL
+  AND order_id NOT IN (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL)
+GROUP BY order_id
+UNION ALL
+SELECT 'order_lines.sku -> product_feed.sku', sku, count(*)
+FROM order_lines WHERE sku IS NOT NULL
+  AND sku NOT IN (SELECT sku FROM product_feed WHERE sku IS NOT NULL)
+GROUP BY sku
+UNION ALL
+SELECT 'contact_changes.contact_id -> contacts.contact_id', CAST(contact_id AS VARCHAR), count(*)
+FROM contact_changes WHERE contact_id IS NOT NULL
+  AND contact_id NOT IN (SELECT contact_id FROM contacts WHERE contact_id IS NOT NULL)
+GROUP BY contact_id
+"""
+
+ORDER_ID_SIDES_SQL = """
+SELECT order_id, 'header_only' AS side FROM (
+  SELECT DISTINCT order_id FROM order_headers WHERE order_id IS NOT NULL
+  EXCEPT SELECT DISTINCT order_id FROM order_lines WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT order_id, 'line_only' FROM (
+  SELECT DISTINCT order_id FROM order_lines WHERE order_id IS NOT NULL
+  EXCEPT SELECT DISTINCT order_id FROM order_headers WHERE order_id IS NOT NULL)
+"""
+
+CONTACT_SKU_BRIDGE_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT order_id, contact_id FROM order_headers WHERE order_id IS NOT NULL AND contact_id IS NOT NULL)
+SELECT p.contact_id, l.sku, count(*) AS lines
+FROM order_lines l JOIN pairs p ON l.order_id = p.order_id
+WHERE l.sku IS NOT NULL
+GROUP BY p.contact_id, l.sku
+"""
