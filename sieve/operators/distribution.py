@@ -212,10 +212,12 @@ def systematic_placeholders(df: DataFrame, dataset: str, min_values: int = 20, t
     """Frequent values (top five of a column) that look like placeholders."""
     cols = string_columns(df)
     freq = value_frequencies(df, cols, include_null=False)
-    w = Window.partitionBy("column_name")
-    ranked = freq.withColumn("non_null", F.sum("count").over(w)).withColumn(
-        "rn", F.row_number().over(w.orderBy(F.desc("count"), F.col("value")))
-    )
+    # non-null rows per column come from an aggregate (one row per column, broadcast); the
+    # top-k filter on the window lets Spark keep only k rows per column and task
+    totals = freq.groupBy("column_name").agg(F.sum("count").alias("non_null"))
+    ranked = freq.withColumn(
+        "rn", F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), F.col("value")))
+    ).where(F.col("rn") <= top).join(F.broadcast(totals), "column_name")
     looks = F.lit(False)
     for frag in PLACEHOLDER_FRAGMENTS:
         looks = looks | F.lower("value").contains(frag)

@@ -201,19 +201,20 @@ def mode_and_extremes(df: DataFrame, dataset: str, wide_limit: int = 200) -> Dat
 def low_variance(df: DataFrame, dataset: str, min_rows: int = 50, max_distinct: int = 2, min_share: float = 0.98) -> DataFrame:
     """Near-constant columns: at most ``max_distinct`` non-null values, one holding ``min_share``."""
     freq = value_frequencies(df, df.columns, include_null=False)
-    w = Window.partitionBy("column_name")
-    stats = (
-        freq.withColumn("distinct", F.count(F.lit(1)).over(w))
-        .withColumn("non_null", F.sum("count").over(w))
-        .withColumn("rn", F.row_number().over(w.orderBy(F.desc("count"), F.col("value"))))
-        .where((F.col("rn") == 1) & (F.col("distinct") <= max_distinct))
-    )
+    # per column: distinct values, non-null rows and the dominant value (most rows, then the
+    # smaller text) — all aggregates, so a column with many values never sits in one task
+    stats = freq.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct"),
+        F.sum("count").alias("non_null"),
+        F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").alias("value"))).alias("top"),
+    ).where(F.col("distinct") <= max_distinct)
     rows = df.count()
-    out = stats.where(F.col("count") / F.col("non_null") >= min_share).select(
+    share = -F.col("top.neg") / F.col("non_null")
+    out = stats.where(share >= min_share).select(
         F.lit(dataset).alias("dataset"),
         "column_name",
-        F.col("value").alias("dominant_value"),
-        (F.col("count") / F.col("non_null")).alias("share"),
+        F.col("top.value").alias("dominant_value"),
+        share.alias("share"),
     )
     return out if rows > min_rows else out.limit(0)
 
