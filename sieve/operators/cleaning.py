@@ -19,6 +19,7 @@ from sieve.functions import text as tx
 from sieve.functions.dates import DEFAULT_AS_OF, parse_date
 from sieve.functions.numbers import clean_double, parse_amount
 from sieve.functions.phone import digits_only, national_phone
+from sieve.operators.metrics import one_row
 
 # Lower-case spellings read as true / false.
 TRUE_TOKENS = ["true", "yes", "y", "1", "t", "on", "active"]
@@ -87,9 +88,9 @@ def in_domain(c, domain: list[str]) -> Column:
 
 def with_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     """Attach exact medians (linear interpolation over non-null, non-NaN values) of ``columns``
-    as ``_median_<c>`` via a one-row broadcast."""
-    stats = df.agg(*[F.percentile(clean_double(c), 0.5).alias(f"_median_{c}") for c in columns])
-    return df.crossJoin(F.broadcast(stats))
+    as ``_median_<c>`` literals, read from one aggregation."""
+    stats = one_row(df.agg(*[F.percentile(clean_double(c), 0.5).alias(f"_median_{c}") for c in columns]))
+    return df.withColumns({f"_median_{c}": F.lit(stats[f"_median_{c}"]).cast("double") for c in columns})
 
 
 def fill_with_median(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -104,12 +105,9 @@ def fill_with_median(df: DataFrame, columns: list[str]) -> DataFrame:
 def with_iqr_bounds(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     """Attach ``_lo``, ``_hi`` (q1 - k·iqr, q3 + k·iqr) and ``_median`` of a numeric column."""
     x = clean_double(column)
-    stats = df.agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")).select(
-        (F.col("_q")[0] - k * (F.col("_q")[2] - F.col("_q")[0])).alias("_lo"),
-        (F.col("_q")[2] + k * (F.col("_q")[2] - F.col("_q")[0])).alias("_hi"),
-        F.col("_q")[1].alias("_median"),
-    )
-    return df.crossJoin(F.broadcast(stats))
+    q = one_row(df.agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")))["_q"]
+    lo, hi, median = (None, None, None) if q is None else (q[0] - k * (q[2] - q[0]), q[2] + k * (q[2] - q[0]), q[1])
+    return df.withColumns({name: F.lit(v).cast("double") for name, v in [("_lo", lo), ("_hi", hi), ("_median", median)]})
 
 
 def treat_outliers(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:

@@ -1,7 +1,7 @@
 """Distribution and table-level checks (two-pass: statistics, then rows).
 
-Statistics of all columns of a table come from one aggregation; the one-row result is a
-bounded (single-row) broadcast for the row pass, so no check runs a job per column.
+Statistics of all columns of a table come from one aggregation; its single row is read as
+scalars that the row pass uses as literals, so no check runs a job per column.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from sieve.functions import text as tx
 from sieve.functions.dates import as_timestamp
-from sieve.operators.metrics import dtypes, numeric_columns, per_column, string_columns, union_all
+from sieve.operators.metrics import dtypes, numeric_columns, one_row, per_column, string_columns, union_all
 from sieve.operators.profile import numeric_value, value_frequencies
 
 # Lower-case spellings read as a boolean in a text column.
@@ -28,31 +28,29 @@ def iqr_outlier_rows(df: DataFrame, dataset: str, values: dict[str, Column], row
 
     The check applies to a column only when n >= ``min_n``, iqr > 0 and outliers are fewer
     than ``max_share`` of n.  ``values`` maps column names to double expressions (NaN = null).
-    """
+    Pass 1 reads the quartiles, pass 2 counts outliers, pass 3 emits the outlying rows; the
+    statistics between passes are scalars."""
     names = list(values)
     base = df.select(row_key.cast("string").alias("row_key"), *[values[c].alias(f"x{i}") for i, c in enumerate(names)])
-    stats = base.agg(
+    stats = one_row(base.agg(
         *[F.count(f"x{i}").alias(f"n{i}") for i in range(len(names))],
         *[F.percentile(F.col(f"x{i}"), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}") for i in range(len(names))],
-    )
-    bounds = stats.select(
-        *[F.col(f"n{i}") for i in range(len(names))],
-        *[(F.col(f"q{i}")[0] - k * (F.col(f"q{i}")[1] - F.col(f"q{i}")[0])).alias(f"lo{i}") for i in range(len(names))],
-        *[(F.col(f"q{i}")[1] + k * (F.col(f"q{i}")[1] - F.col(f"q{i}")[0])).alias(f"hi{i}") for i in range(len(names))],
-        *[(F.col(f"q{i}")[1] - F.col(f"q{i}")[0]).alias(f"iqr{i}") for i in range(len(names))],
-    )
-    flagged = base.crossJoin(F.broadcast(bounds))
-    outside = {i: (F.col(f"x{i}") < F.col(f"lo{i}")) | (F.col(f"x{i}") > F.col(f"hi{i}")) for i in range(len(names))}
-    counts = flagged.agg(*[F.count_if(outside[i]).alias(f"o{i}") for i in range(len(names))])
-    guarded = flagged.crossJoin(F.broadcast(counts))
-    rows = F.array(*[
-        F.when(
-            (F.col(f"n{i}") >= min_n) & (F.col(f"iqr{i}") > 0) & (F.col(f"o{i}") < max_share * F.col(f"n{i}")) & outside[i],
-            F.struct(F.lit(c).alias("column_name"), F.col(f"x{i}").alias("value")),
-        )
-        for i, c in enumerate(names)
-    ])
-    return guarded.select("row_key", F.explode(F.array_compact(rows)).alias("o")).select(
+    ))
+    outside = {}
+    for i in range(len(names)):
+        q = stats[f"q{i}"]
+        if q is None or stats[f"n{i}"] < min_n or q[1] - q[0] <= 0:
+            continue
+        lo, hi = q[0] - k * (q[1] - q[0]), q[1] + k * (q[1] - q[0])
+        outside[i] = (F.col(f"x{i}") < F.lit(lo)) | (F.col(f"x{i}") > F.lit(hi))
+    counts = one_row(base.agg(*[F.count_if(p).alias(f"o{i}") for i, p in outside.items()])) if outside else {}
+    active = [i for i in outside if counts[f"o{i}"] < max_share * stats[f"n{i}"]]
+    empty = base.where(F.lit(False)).select(
+        F.lit(dataset).alias("dataset"), F.lit(None).cast("string").alias("column_name"), "row_key", F.lit(None).cast("double").alias("value"))
+    if not active:
+        return empty
+    rows = F.array(*[F.when(outside[i], F.struct(F.lit(names[i]).alias("column_name"), F.col(f"x{i}").alias("value"))) for i in active])
+    return base.select("row_key", F.explode(F.array_compact(rows)).alias("o")).select(
         F.lit(dataset).alias("dataset"), "o.column_name", "row_key", "o.value"
     )
 
@@ -63,28 +61,18 @@ def zscore_outliers(df: DataFrame, dataset: str, columns: list[str] | None = Non
     columns = columns if columns is not None else numeric_columns(df)
     types = dtypes(df)
     xs = [numeric_value(c, types[c]) for c in columns]
-    stats = df.agg(*[e for i, x in enumerate(xs) for e in (F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"))])
-    joined = df.crossJoin(F.broadcast(stats))
-    counts = joined.agg(
-        *[F.first(f"n{i}").alias(f"n{i}") for i in range(len(columns))],
-        *[F.first(f"m{i}").alias(f"m{i}") for i in range(len(columns))],
-        *[F.first(f"s{i}").alias(f"s{i}") for i in range(len(columns))],
-        *[F.count_if(F.abs(x - F.col(f"m{i}")) / F.col(f"s{i}") > z).alias(f"o{i}") for i, x in enumerate(xs)],
-    )
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("n"),
-            F.col(f"m{i}").alias("mean"),
-            F.col(f"s{i}").alias("std"),
-            F.col(f"o{i}").cast("bigint").alias("outliers"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    out = counts.select(F.inline(F.array(*rows)))
-    return out.where((F.col("n") >= min_n) & (F.col("outliers") < max_share * F.col("n"))).select(
-        F.lit(dataset).alias("dataset"), "column_name", "n", "mean", "std", "outliers"
-    )
+    stats = one_row(df.agg(*[e for i, x in enumerate(xs) for e in (
+        F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"))]))
+    tests = {i: F.abs(x - F.lit(stats[f"m{i}"])) / F.lit(stats[f"s{i}"]) > z
+             for i, x in enumerate(xs) if stats[f"s{i}"] not in (None, 0.0)}
+    counts = one_row(df.agg(*[F.count_if(t).alias(f"o{i}") for i, t in tests.items()])) if tests else {}
+    rows = []
+    for i, c in enumerate(columns):
+        n, outliers = stats[f"n{i}"], counts.get(f"o{i}", 0)
+        if n >= min_n and outliers < max_share * n:
+            rows.append((dataset, c, n, stats[f"m{i}"], stats[f"s{i}"], outliers))
+    schema = "dataset string, column_name string, n bigint, mean double, std double, outliers bigint"
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def numeric_shape(df: DataFrame, dataset: str) -> DataFrame:
@@ -152,28 +140,18 @@ def date_distribution(df: DataFrame, dataset: str, columns: list[str]) -> DataFr
 def string_length_outliers(df: DataFrame, dataset: str, z: float = 4.0, min_n: int = 20, max_share: float = 0.1) -> DataFrame:
     """Text values longer than mean + z·std of their column's lengths."""
     cols = string_columns(df)
-    stats = df.agg(*[e for i, c in enumerate(cols) for e in (
-        F.count(F.col(c)).alias(f"n{i}"), (F.avg(F.length(c)) + z * F.stddev_samp(F.length(c))).alias(f"l{i}"))])
-    counts = df.crossJoin(F.broadcast(stats)).agg(
-        *[F.first(f"n{i}").alias(f"n{i}") for i in range(len(cols))],
-        *[F.first(f"l{i}").alias(f"l{i}") for i in range(len(cols))],
-        *[F.count_if(F.length(c) > F.col(f"l{i}")).alias(f"o{i}") for i, c in enumerate(cols)],
-        *[F.max(F.length(c)).alias(f"m{i}") for i, c in enumerate(cols)],
-    )
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("n"),
-            F.col(f"l{i}").alias("limit"),
-            F.col(f"o{i}").cast("bigint").alias("long_values"),
-            F.col(f"m{i}").cast("bigint").alias("max_length"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    out = counts.select(F.inline(F.array(*rows)))
-    return out.where((F.col("n") >= min_n) & (F.col("long_values") < max_share * F.col("n"))).select(
-        F.lit(dataset).alias("dataset"), "column_name", "n", "limit", "long_values", "max_length"
-    )
+    stats = one_row(df.agg(*[e for i, c in enumerate(cols) for e in (
+        F.count(F.col(c)).alias(f"n{i}"), (F.avg(F.length(c)) + z * F.stddev_samp(F.length(c))).alias(f"l{i}"),
+        F.max(F.length(c)).alias(f"m{i}"))]))
+    limited = {i: stats[f"l{i}"] for i in range(len(cols)) if stats[f"l{i}"] is not None}
+    counts = one_row(df.agg(*[F.count_if(F.length(cols[i]) > F.lit(lim)).alias(f"o{i}") for i, lim in limited.items()])) if limited else {}
+    rows = []
+    for i, c in enumerate(cols):
+        n, long_values = stats[f"n{i}"], counts.get(f"o{i}", 0)
+        if n >= min_n and long_values < max_share * n:
+            rows.append((dataset, c, n, stats[f"l{i}"], long_values, stats[f"m{i}"]))
+    schema = "dataset string, column_name string, n bigint, limit double, long_values bigint, max_length bigint"
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def case_variants(df: DataFrame, dataset: str, min_values: int = 10) -> DataFrame:

@@ -111,6 +111,15 @@ def stack_values(df: DataFrame, columns: list[str], value: Callable[[str], Colum
     return df.select(F.inline(pairs))
 
 
+def one_row(df: DataFrame) -> dict:
+    """The single row of an aggregate without grouping keys, read on the driver.
+
+    Table statistics (counts, means, quantiles, bounds) are a handful of scalars; reading
+    them once and using them as literals keeps the row pass a plain filter or projection."""
+    row = df.first()
+    return row.asDict(recursive=True) if row is not None else {}
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sieve.functions.numbers import clean_double
+from sieve.operators.metrics import one_row
 
 
 def mahalanobis_outliers(df: DataFrame, key: str, columns: list[str], contamination: float = 0.02, min_rows: int = 10) -> DataFrame:
@@ -36,5 +37,5 @@ def mahalanobis_outliers(df: DataFrame, key: str, columns: list[str], contaminat
     centred = [F.col(c) - F.lit(mu[i]) for i, c in enumerate(columns)]
     d2 = sum((F.lit(float(inv[i, j])) * centred[i] * centred[j] for i in range(k) for j in range(k)), F.lit(0.0))
     scored = complete.withColumn("mahalanobis_sq", d2)
-    cutoff = scored.agg(F.percentile_approx("mahalanobis_sq", 1 - contamination, 100000).alias("q"))
-    return scored.crossJoin(F.broadcast(cutoff)).withColumn("is_outlier", F.col("mahalanobis_sq") > F.col("q")).drop("q")
+    cutoff = one_row(scored.agg(F.percentile_approx("mahalanobis_sq", 1 - contamination, 100000).alias("q")))["q"]
+    return scored.withColumn("is_outlier", F.col("mahalanobis_sq") > F.lit(cutoff))

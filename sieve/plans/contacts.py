@@ -12,6 +12,7 @@ from sieve.functions.phone import national_phone
 from sieve.operators import cleaning, scd
 from sieve.operators.domain import bounded_broadcast
 from sieve.operators.duplicates import latest_per_key
+from sieve.operators.metrics import one_row
 from sieve.operators.relationships import one_sided_keys
 from sieve.session import run_dir
 from sieve.sources.landing import read_table
@@ -56,11 +57,10 @@ def clean_contacts_load(spark: SparkSession, base: str, out_dir: str | None = No
     raw = read_table(spark, base, "contacts")
     append_table(raw.where(F.col("contact_id").isNull()).withColumn("run_id", F.lit(run_id)), f"{out_dir}/contacts_quarantine")
     clean = write_and_read(cleanse_contacts(latest_contacts(raw), read_table(spark, base, "state_codes")), f"{out_dir}/contacts_clean")
-    counts = (
-        raw.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("contact_id").isNull()).alias("quarantined"))
-        .crossJoin(clean.agg(F.count(F.lit(1)).alias("written")))
-        .select(F.lit("contacts").alias("table_name"), F.lit(run_id).alias("run_id"), "read", "quarantined", "written")
-    )
+    read = one_row(raw.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("contact_id").isNull()).alias("quarantined")))
+    written = one_row(clean.agg(F.count(F.lit(1)).alias("written")))["written"]
+    counts = spark.createDataFrame([("contacts", run_id, read["read"], read["quarantined"], written)],
+                                   "table_name string, run_id string, read bigint, quarantined bigint, written bigint")
     append_table(counts, f"{out_dir}/run_log")
     return clean
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sieve.functions import text as tx
 from sieve.functions.dates import parse_date
 from sieve.operators.duplicates import latest_per_key
+from sieve.operators.metrics import one_row
 from sieve.plans.cleaning import ORDER_STATUSES
 from sieve.plans.relationships import latest_orders
 from sieve.session import run_dir
@@ -140,17 +141,13 @@ def run_order_load(spark: SparkSession, raw: DataFrame, out_dir: str, run_id: st
 def reconciliation(raw: DataFrame, quarantined: DataFrame, valid: DataFrame, written: DataFrame) -> DataFrame:
     """Stage counts of a load and whether source = quarantined + deduplicated + written;
     deduplicated = valid rows not written, each count taken from its own table."""
-    src = raw.agg(F.count(F.lit(1)).alias("source"))
-    q = quarantined.agg(F.count(F.lit(1)).alias("quarantined"))
-    ok = valid.agg(F.count(F.lit(1)).alias("valid"))
-    w = written.agg(F.count(F.lit(1)).alias("written"))
-    s = src.crossJoin(q).crossJoin(ok).crossJoin(w).withColumn("deduplicated", F.col("valid") - F.col("written"))
-    balanced = F.col("source") == F.col("quarantined") + F.col("deduplicated") + F.col("written")
-    rows = F.array(*[
-        F.struct(F.lit(name).alias("stage"), F.lit(i + 1).alias("stage_order"), F.col(name).cast("bigint").alias("row_count"))
-        for i, name in enumerate(["source", "quarantined", "deduplicated", "written"])
-    ])
-    return s.select(F.inline(rows), balanced.alias("balanced"))
+    n = {name: one_row(df.agg(F.count(F.lit(1)).alias("n")))["n"]
+         for name, df in [("source", raw), ("quarantined", quarantined), ("valid", valid), ("written", written)]}
+    n["deduplicated"] = n["valid"] - n["written"]
+    balanced = n["source"] == n["quarantined"] + n["deduplicated"] + n["written"]
+    stages = ["source", "quarantined", "deduplicated", "written"]
+    rows = [(name, i + 1, n[name], balanced) for i, name in enumerate(stages)]
+    return raw.sparkSession.createDataFrame(rows, "stage string, stage_order int, row_count bigint, balanced boolean")
 
 
 def clean_orders_load(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -185,28 +182,16 @@ def order_post_load_validation(spark: SparkSession, base: str, out_dir: str | No
     raw = read_table(spark, base, "order_headers")
     clean = clean_orders_load(spark, base, out_dir)
     pairs = [(out, "order_date" if out == "order_ts" else out) for out, _, _ in ORDER_COLUMNS]
-    before = raw.agg(*[F.count_if(F.col(src).isNull()).alias(out) for out, src in pairs])
-    after = clean.agg(*[F.count_if(F.col(out).isNull()).alias(out) for out, _ in pairs])
+    before = one_row(raw.agg(*[F.count_if(F.col(src).isNull()).alias(out) for out, src in pairs]))
+    after = one_row(clean.agg(*[F.count_if(F.col(out).isNull()).alias(out) for out, _ in pairs]))
 
     def dup_rows(df):
-        return df.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).agg(
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("d"))
-
-    b = before.select(F.array(*[F.struct(F.lit(o).alias("k"), F.col(o).alias("v")) for o, _ in pairs]).alias("b"))
-    a = after.select(F.array(*[F.struct(F.lit(o).alias("k"), F.col(o).alias("v")) for o, _ in pairs]).alias("a"))
-    db, da = dup_rows(raw).select(F.col("d").alias("db")), dup_rows(clean).select(F.col("d").alias("da"))
-    s = b.crossJoin(a).crossJoin(db).crossJoin(da)
-    rows = F.array(*[
-        F.struct(
-            F.lit(o).alias("column_name"),
-            F.col("b")[i]["v"].cast("bigint").alias("nulls_before"),
-            F.col("a")[i]["v"].cast("bigint").alias("nulls_after"),
-            (F.col("db") if o == "order_id" else F.lit(0)).cast("bigint").alias("dup_before"),
-            (F.col("da") if o == "order_id" else F.lit(0)).cast("bigint").alias("dup_after"),
-        )
-        for i, (o, _) in enumerate(pairs)
-    ])
-    out = s.select(F.inline(rows))
+        by_key = df.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+        return one_row(by_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("d")))["d"]
+
+    db, da = dup_rows(raw), dup_rows(clean)
+    rows = [(o, before[o], after[o], db if o == "order_id" else 0, da if o == "order_id" else 0) for o, _ in pairs]
+    out = spark.createDataFrame(rows, "column_name string, nulls_before bigint, nulls_after bigint, dup_before bigint, dup_after bigint")
     after_total = F.col("nulls_after") + F.col("dup_after")
     before_total = F.col("nulls_before") + F.col("dup_before")
     verdict = F.when(after_total < before_total, "improved").when(after_total > before_total, "regressed").otherwise("unchanged")
@@ -236,13 +221,9 @@ def order_impact_preview(spark: SparkSession, base: str) -> DataFrame:
             | cleansed_expr("amount", ["trim", "strip_symbols", "parse_decimal"]).isNull())),
         ("parse_order_date", F.col("order_date").isNotNull() & parse_date("order_date").isNull()),
     ]
-    counts = raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(p).alias(name) for name, p in steps])
-    deduped = latest_orders(raw).agg(F.count(F.lit(1)).alias("kept"))
-    s = counts.crossJoin(deduped).withColumn("dedup", F.col("rows") - F.col("kept"))
+    counts = one_row(raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(p).alias(name) for name, p in steps]))
+    counts["dedup"] = counts["rows"] - one_row(latest_orders(raw).agg(F.count(F.lit(1)).alias("kept")))["kept"]
     names = [n for n, _ in steps] + ["dedup"]
-    rows = F.array(*[
-        F.struct(F.lit(i + 1).alias("step_order"), F.lit(n).alias("step"), F.col(n).cast("bigint").alias("rows_affected"),
-                 (F.col(n) / F.col("rows")).alias("share"))
-        for i, n in enumerate(names)
-    ])
-    return s.select(F.inline(rows))
+    total = counts["rows"]
+    rows = [(i + 1, n, counts[n], counts[n] / total if total else None) for i, n in enumerate(names)]
+    return spark.createDataFrame(rows, "step_order int, step string, rows_affected bigint, share double")
