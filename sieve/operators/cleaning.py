@@ -117,7 +117,7 @@ def treat_outliers(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     outside = (x < F.col("_lo")) | (x > F.col("_hi"))
     return out.select(
         *df.columns,
-        F.least(F.greatest(x, F.col("_lo")), F.col("_hi")).alias("clipped"),
+        F.when(x.isNotNull(), F.least(F.greatest(x, F.col("_lo")), F.col("_hi"))).alias("clipped"),
         F.when(outside, F.col("_median")).otherwise(x).alias("capped"),
         F.coalesce(outside, F.lit(False)).alias(f"{column}_outlier_flagged"),
     )
