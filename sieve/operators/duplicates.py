@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sieve.operators.metrics import one_row
-
 # Number of sub-groups a group of identical rows is split into when flagging repeats.
 FLAG_SALTS = 32
 
@@ -24,15 +22,19 @@ FLAG_SALTS = 32
 def duplicate_summary(df: DataFrame, dataset: str, key: str) -> DataFrame:
     """dup_key_rows, dup_rows (rows equal to another row in every column, null = null) and
     surplus_rows (rows minus distinct rows) of a table."""
-    by_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    key_stats = one_row(by_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dup_key_rows")))
+    # three aggregation levels in one chain: identical rows -> key groups -> table; each level
+    # combines map-side, and a key group carries what its row groups contribute
     by_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    row_stats = one_row(by_row.agg(
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dup_rows"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("surplus_rows"),
-    ))
-    row = (dataset, key_stats["dup_key_rows"], row_stats["dup_rows"], row_stats["surplus_rows"])
-    return df.sparkSession.createDataFrame([row], "dataset string, dup_key_rows bigint, dup_rows bigint, surplus_rows bigint")
+    by_key = by_row.groupBy(key).agg(
+        F.sum("n").alias("key_n"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("dup_n"),
+        F.sum(F.col("n") - 1).alias("surplus_n"),
+    )
+    return by_key.agg(
+        F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("key_n") > 1), F.col("key_n"))), F.lit(0)).cast("bigint").alias("dup_key_rows"),
+        F.coalesce(F.sum("dup_n"), F.lit(0)).cast("bigint").alias("dup_rows"),
+        F.coalesce(F.sum("surplus_n"), F.lit(0)).cast("bigint").alias("surplus_rows"),
+    ).select(F.lit(dataset).alias("dataset"), "dup_key_rows", "dup_rows", "surplus_rows")
 
 
 def latest_per_key(df: DataFrame, key: Column, order: list[Column]) -> DataFrame:
