@@ -274,5 +274,28 @@ def conditional_requirements(df: DataFrame, dataset: str, rules: dict[str, Colum
     return df.agg(*exprs).select(F.inline(F.array(*rows))).select("rule", F.lit(dataset).alias("dataset"), "violations")
 
 
+def name_tokens(df: DataFrame, dataset: str, columns: list[str], caps_min: int = 5, caps_max_share: float = 0.9,
+                repeat_min: int = 10) -> DataFrame:
+    """All-caps values among mixed-case ones and values whose first word repeats ("Hema Hema
+    Rao"), per name-like column."""
+
+    def metrics(value):
+        v = tx.strip(value)
+        words = F.split(F.lower(v), r"\s+")
+        return {
+            "n": F.count(value),
+            "all_caps": F.count_if((F.upper(v) == v) & (F.lower(v) != v)),
+            "repeated_token": F.count_if((F.size(words) >= 2) & (words[0] == words[1]) & (words[0] != "")),
+        }
+
+    out = per_value(df, columns, metrics, {"n": "bigint", "all_caps": "bigint", "repeated_token": "bigint"}, dataset)
+    share = F.col("all_caps") / F.col("n")
+    return out.select(
+        "dataset", "column_name", "n", "all_caps", share.alias("all_caps_share"), "repeated_token",
+        F.coalesce((F.col("n") > caps_min) & (share > 0) & (share < caps_max_share), F.lit(False)).alias("mixed_case_flag"),
+        F.coalesce((F.col("n") >= repeat_min) & (F.col("repeated_token") > 0), F.lit(False)).alias("repeated_token_flag"),
+    )
+
+
 def union_checks(frames: list[DataFrame]) -> DataFrame:
     return union_all(frames)

@@ -204,6 +204,11 @@ def frequent_placeholders(spark: SparkSession, base: str) -> DataFrame:
     return union_all([distribution.systematic_placeholders(read_table(spark, base, t), t) for t in TEXT_TABLES])
 
 
+def contact_name_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """All-caps names among mixed case and doubled first words in contact names."""
+    return union_all([checks.name_tokens(read_table(spark, base, t), t, ["full_name"]) for t in ["contacts", "contact_changes"]])
+
+
 def contact_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of contact ids whose name, e-mail, phone and city read alike (token-sorted
     similarity at or above 0.92)."""

@@ -107,6 +107,17 @@ def guarded_select(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     return spark.sql(text).limit(max_rows)
 
 
+def preview(df: DataFrame, rows: int = 10_000) -> DataFrame:
+    """The first ``rows`` rows of a table (a limit; no full scan is needed)."""
+    return df.limit(rows)
+
+
+def list_tables(spark: SparkSession) -> DataFrame:
+    """Tables and views the session's catalog knows, with database and type."""
+    rows = [(t.name, t.database, t.tableType, t.isTemporary) for t in spark.catalog.listTables()]
+    return spark.createDataFrame(rows, "table_name string, database string, table_type string, is_temporary boolean")
+
+
 def describe_datasets(datasets: dict[str, DataFrame]) -> DataFrame:
     """(dataset, rows, columns) of loaded datasets, counted by Spark."""
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("dataset"), "rows", F.lit(len(df.columns)).alias("columns"))
