@@ -114,6 +114,16 @@ def contacts_vs_changes_representation(spark: SparkSession, base: str) -> DataFr
     )
 
 
+def landing_join_plan(spark: SparkSession, base: str) -> DataFrame:
+    """For each discovered relationship: child side, orphan keys, recommended join type and a
+    confidence score."""
+    tables = {t: read_table(spark, base, t) for t in RELATED_TABLES}
+    stats = union_all([
+        relationships.relationship_stats(tables[a], a, tables[b], b, c) for a, b, c in relationships.candidate_key_pairs(tables)
+    ])
+    return relationships.join_plan(stats)
+
+
 def all_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows of every landing and reference table."""
     return union_all([

@@ -167,6 +167,21 @@ def apply_quality_rules(spark: SparkSession, base: str, samples: int = 5) -> Dat
     )
 
 
+def rule_run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset and overall: rules evaluated, rules passed (no violation) and the success
+    percentage, from one evaluation of the rule table."""
+    results = apply_quality_rules(spark, base)
+    passed = (F.col("violations") == 0).cast("int")
+    per_dataset = results.groupBy("dataset").agg(F.count(F.lit(1)).alias("evaluated"), F.sum(passed).alias("successful"))
+    overall = results.agg(F.count(F.lit(1)).alias("evaluated"), F.sum(passed).alias("successful")).select(
+        F.lit("all").alias("dataset"), "evaluated", "successful")
+    out = per_dataset.unionByName(overall)
+    return out.select(
+        "dataset", F.col("evaluated").cast("bigint"), F.col("successful").cast("bigint"),
+        F.round(100.0 * F.col("successful") / F.col("evaluated"), 2).alias("success_percent"),
+    )
+
+
 def rule_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Columns receiving two or more different one_of / range / regex rules, with the rule
     that wins (highest severity, then smallest rule_id)."""
