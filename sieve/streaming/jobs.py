@@ -207,6 +207,40 @@ def stream_profile_windows(spark: SparkSession, base: str, out_dir: str | None =
     )
 
 
+def stream_profile_windows_watermark(spark: SparkSession, base: str, out_dir: str | None = None,
+                                     delay: str = "2 days", max_files: int = 1) -> DataFrame:
+    """Hourly event-time profile of order events with Spark's own watermark: late events are
+    dropped once the watermark (largest event time of earlier micro-batches minus ``delay``)
+    has passed their window, windows are emitted once in append mode, and re-delivered
+    payloads are dropped within the watermark.  Windows not yet closed when the input ends
+    stay in the checkpointed state and are emitted by a later run."""
+    out_dir = out_dir or run_dir(spark, "stream_profile_watermark")
+    v = parsed_payload(F.col("payload"))
+    events = (
+        stream_source(spark, base, "landing_events", max_files=max_files)
+        .select(
+            "payload",
+            F.try_variant_get(v, "$.event_time", "timestamp").alias("event_time"),
+            F.coalesce(is_json_object(v) & F.schema_of_variant(F.try_variant_get(v, "$.order", "variant")).startswith("OBJECT"),
+                       F.lit(False)).alias("is_order"),
+            F.try_variant_get(v, "$.order.amount", "double").alias("amount"),
+        )
+        .where(F.col("is_order") & F.col("event_time").isNotNull())
+        .withWatermark("event_time", delay)
+        .dropDuplicatesWithinWatermark(["payload"])
+    )
+    windows = events.groupBy(F.window("event_time", "1 hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("amount").isNull()).alias("null_amount"),
+        F.avg("amount").alias("mean_amount"),
+    ).select(F.col("window.start").alias("window_start"), "events", "null_amount", "mean_amount")
+    sink = f"{out_dir}/windows"
+    q = (windows.writeStream.outputMode("append").format("parquet").option("path", sink)
+         .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return read_sink(spark, sink, "window_start timestamp, events bigint, null_amount bigint, mean_amount double")
+
+
 def stream_incremental_order_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Load order lines from landed files into a target keyed by line_id, exactly once: each
     batch keeps one row per new line_id (not yet in the target) and replaces its own partition."""
