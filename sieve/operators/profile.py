@@ -130,6 +130,46 @@ def approximate_profile(df: DataFrame, relative_sd: float = 0.02, accuracy: int
     )
 
 
+# Column-name fragments that mark identifiers, contact points and dates when choosing which
+# columns to profile in depth first.
+KEY_NAME_HINTS = ["id", "key", "code", "ref", "pk"]
+CONTACT_NAME_HINTS = ["email", "phone", "mobile", "contact", "tel", "uuid", "guid", "uid"]
+DATE_NAME_HINTS = ["date", "time", "dt", "created", "updated", "_at"]
+
+
+def priority_columns(df: DataFrame, top_n: int = 15, semantic: dict[str, str] | None = None) -> list[tuple[str, int]]:
+    """Columns to profile in depth first, with their priority: declared ids 10, key-like
+    names 9, contact points 8, dates 7, numbers 6, the rest 1 (stable within a priority).
+    Works on the schema only."""
+    semantic = semantic or {}
+    scored = []
+    for pos, f in enumerate(df.schema.fields):
+        name, tag = f.name.lower(), semantic.get(f.name, "").lower()
+        if tag in ("id", "pk"):
+            score = 10
+        elif any(h in name for h in KEY_NAME_HINTS):
+            score = 9
+        elif tag in ("email", "phone", "uuid") or any(h in name for h in CONTACT_NAME_HINTS):
+            score = 8
+        elif tag in ("date", "datetime") or any(h in name for h in DATE_NAME_HINTS):
+            score = 7
+        elif tag == "metric" or isinstance(f.dataType, NUMERIC_TYPES):
+            score = 6
+        else:
+            score = 1
+        scored.append((-score, pos, f.name, score))
+    return [(name, score) for _, _, name, score in sorted(scored)[:top_n]]
+
+
+def sample_values(df: DataFrame, columns: list[str], k: int = 20) -> DataFrame:
+    """Up to ``k`` distinct non-null values per column (smallest first, as text).  The
+    row-number filter lets Spark keep at most ``k`` rows per column and task before the
+    final sort, so a column with many values never gathers in one task."""
+    freq = value_frequencies(df, columns, include_null=False)
+    ranked = freq.withColumn("_r", F.row_number().over(Window.partitionBy("column_name").orderBy("value"))).where(F.col("_r") <= k)
+    return ranked.groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("samples"))
+
+
 def value_frequencies(df: DataFrame, columns: list[str], include_null: bool = True) -> DataFrame:
     """(column_name, value, count) for every value of every column, values as text."""
     stacked = stack_values(df, columns)
