@@ -198,6 +198,38 @@ def order_post_load_validation(spark: SparkSession, base: str, out_dir: str | No
     return out.withColumn("verdict", verdict)
 
 
+# Plan actions that address each kind of issue.
+ISSUE_COVERAGE = {
+    "padded": ["trim"], "blank": ["trim", "validate"], "empty": ["validate"], "double_space": ["collapse_whitespace"],
+    "html": ["strip_markup"], "punct_only": ["nullify_punctuation"], "control": ["remove_control_characters"],
+    "non_ascii": [], "mojibake": [], "non_numeric": ["parse_decimal", "validate"], "negative": ["validate"],
+    "unparseable": ["parse_date", "validate"], "impossible": ["parse_date", "validate"], "future": ["nullify_future_dates"],
+    "ancient": ["nullify_dummy_dates"], "dup_key_rows": ["dedup"], "orphan": ["flag_orphans"],
+}
+
+
+def order_plan_steps(spark: SparkSession) -> DataFrame:
+    """The order cleaning plan as (dataset, column_name, action) rows on source columns:
+    the column actions, deduplication on order_id and the validation of id, status,
+    amount and order date (failing rows are quarantined)."""
+    rows = [("order_headers", src, a) for _, src, acts in ORDER_COLUMNS for a in acts]
+    rows += [("order_headers", "order_id", "dedup")]
+    rows += [("order_headers", c, "validate") for c in ["order_id", "status", "amount", "order_date"]]
+    return spark.createDataFrame(rows, "dataset string, column_name string, action string")
+
+
+def order_plan_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Each issue found in the order headers and whether the order cleaning plan addresses
+    it, with the covering actions."""
+    from sieve.operators.scoring import plan_coverage
+    from sieve.plans.scoring import landing_issues
+
+    counts, _ = landing_issues(spark, base)
+    found = counts.where((F.col("dataset") == "order_headers") & (F.col("rows") > 0)).select(
+        "dataset", "column_name", "check", "severity", "rows")
+    return plan_coverage(found, order_plan_steps(spark), ISSUE_COVERAGE)
+
+
 def order_column_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Source column, source type, ordered actions and target type of each clean order column."""
     raw = read_table(spark, base, "order_headers")
