@@ -109,9 +109,11 @@ def numeric_profile(df: DataFrame, dataset: str, columns: list[str] | None = Non
     )
 
 
-def approximate_profile(df: DataFrame, relative_sd: float = 0.02, accuracy: int = 10000) -> DataFrame:
+def approximate_profile(df: DataFrame, relative_sd: float = 0.01, accuracy: int = 10000) -> DataFrame:
     """Approximate distinct count (HyperLogLog++) and approximate p5/median/p95 (Greenwald-Khanna
-    sketches) per column — constant memory per column, for very large tables."""
+    sketches) per column — constant memory per column, for very large tables.  With the
+    defaults a 5 % distinct-count error is five standard errors away, and quantile ranks are
+    within 1/``accuracy`` of n."""
     types = dtypes(df)
 
     def metrics(c, t):
