@@ -109,20 +109,32 @@ def numeric_profile(df: DataFrame, dataset: str, columns: list[str] | None = Non
     )
 
 
-def approximate_profile(df: DataFrame, relative_sd: float = 0.01, accuracy: int = 10000) -> DataFrame:
+def approximate_profile(df: DataFrame, relative_sd: float = 0.01, accuracy: int = 1000) -> DataFrame:
     """Approximate distinct count (HyperLogLog++) and approximate p5/median/p95 (Greenwald-Khanna
     sketches) per column — constant memory per column, for very large tables.  With the
     defaults a 5 % distinct-count error is five standard errors away, and quantile ranks are
-    within 1/``accuracy`` of n."""
+    within 1/``accuracy`` of n.
+
+    Columns are stacked and grouped by name, so each column owns one sketch in a hash
+    aggregation instead of every sketch sitting in one very wide aggregation buffer."""
     types = dtypes(df)
 
-    def metrics(c, t):
-        ms = {"approx_distinct": F.approx_count_distinct(F.col(c), relative_sd)}
-        if isinstance(t, NUMERIC_TYPES):
-            ms["q"] = F.percentile_approx(numeric_value(c, t), [0.05, 0.5, 0.95], accuracy)
-        return ms
+    def as_text(c: str) -> Column:
+        x = F.col(c)
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            x = x + F.lit(0.0)
+        return x.cast("string")
 
-    out = per_column(df, df.columns, metrics, {"approx_distinct": "bigint", "q": "array<double>"})
+    distinct = stack_values(df, df.columns, as_text).groupBy("column_name").agg(
+        F.approx_count_distinct("value", relative_sd).cast("bigint").alias("approx_distinct"))
+    numeric = [c for c in df.columns if isinstance(types[c], NUMERIC_TYPES)]
+    out = distinct
+    if numeric:
+        quantiles = stack_values(df, numeric, lambda c: numeric_value(c, types[c])).groupBy("column_name").agg(
+            F.percentile_approx("value", [0.05, 0.5, 0.95], accuracy).alias("q"))
+        out = distinct.join(quantiles, "column_name", "left")
+    else:
+        out = distinct.withColumn("q", F.lit(None).cast("array<double>"))
     return out.select(
         "column_name",
         "approx_distinct",
