@@ -44,11 +44,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/sieve/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so that later stages and lost
-    executors do not recompute its whole lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "materialised") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a fresh folder below the shared checkpoint
+    folder and continue from the written files, so that later stages and lost executors do
+    not recompute its lineage.  The plan runs once (a reliable RDD checkpoint of an
+    unpersisted frame would run it twice)."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def local_session(app: str = "sieve", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
