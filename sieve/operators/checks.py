@@ -16,7 +16,7 @@ from sieve.functions import text as tx
 from sieve.functions.dates import DEFAULT_AS_OF, impossible_date, parse_date
 from sieve.functions.numbers import parse_number
 from sieve.functions.pii import COLUMN_PATTERNS, FREE_TEXT_PATTERNS, SENSITIVE_NAME_KEYWORDS, column_pattern_match
-from sieve.operators.metrics import dtypes, per_column, per_value, string_columns, union_all
+from sieve.operators.metrics import dtypes, per_column, per_value, stack_values, string_columns, union_all
 
 HYGIENE_CHECKS = ["padded", "blank", "empty", "double_space", "html", "punct_only", "control", "non_ascii", "mojibake"]
 
@@ -52,18 +52,27 @@ def text_hygiene(df: DataFrame, dataset: str, columns: list[str] | None = None)
 def placeholder_and_sentinels(df: DataFrame, dataset: str) -> DataFrame:
     """Placeholder tokens in string columns and sentinel numbers in numeric and numeric-text columns."""
 
-    def metrics(c, t):
-        if isinstance(t, T.StringType):
-            as_number = tx.strip(F.col(c)).try_cast("double")
-            return {
-                "placeholders": F.count_if(tx.is_placeholder(c)),
-                "sentinels": F.count_if(as_number.isin(tx.SENTINEL_NUMBERS)),
-            }
-        if isinstance(t, (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType)):
-            return {"placeholders": F.lit(0), "sentinels": F.count_if(F.col(c).cast("double").isin(tx.SENTINEL_NUMBERS))}
-        return {"placeholders": F.lit(0), "sentinels": F.lit(0)}
-
-    return per_column(df, df.columns, metrics, {"placeholders": "bigint", "sentinels": "bigint"}, dataset)
+    types = dtypes(df)
+    numeric_types = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType)
+    strings = [c for c in df.columns if isinstance(types[c], T.StringType)]
+    numbers = [c for c in df.columns if isinstance(types[c], numeric_types)]
+    out_types = {"placeholders": "bigint", "sentinels": "bigint"}
+    frames = []
+    if strings:
+        frames.append(per_value(df, strings, lambda v: {
+            "placeholders": F.count_if(tx.is_placeholder(v)),
+            "sentinels": F.count_if(tx.strip(v).try_cast("double").isin(tx.SENTINEL_NUMBERS)),
+        }, out_types, dataset))
+    if numbers:
+        stacked = stack_values(df, numbers, lambda c: F.col(c).cast("double"))
+        frames.append(stacked.groupBy("column_name").agg(
+            F.lit(0).cast("bigint").alias("placeholders"),
+            F.count_if(F.col("value").isin(tx.SENTINEL_NUMBERS)).cast("bigint").alias("sentinels"),
+        ).select(F.lit(dataset).alias("dataset"), "column_name", "placeholders", "sentinels"))
+    others = [c for c in df.columns if c not in strings and c not in numbers]
+    frames.append(df.sparkSession.createDataFrame([(dataset, c, 0, 0) for c in others],
+                                                  "dataset string, column_name string, placeholders bigint, sentinels bigint"))
+    return union_all(frames)
 
 
 def date_validity(df: DataFrame, dataset: str, columns: list[str], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
