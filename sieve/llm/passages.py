@@ -185,9 +185,11 @@ def repeated_spans(docs: DataFrame, window: int = 50, width_bits: int = 27) -> D
     runs = docs.mapInArrow(_candidates(window, width_bits, shared), "doc_id long, text_hash long, start int, name long, run long, windows array<long>")
     runs = cut_lineage(runs, "repeated_runs")
     first = runs.groupBy("name", "run").agg(F.min("doc_id").alias("first"))
+    several = first.groupBy("name").agg((F.count("*") > 1).alias("several"))  # a lone run shares its windows with no other
     new = F.col("doc_id") == F.col("first")
     kept = ["doc_id", "text_hash", "start", "name", F.size("windows").alias("n"), F.when(new, F.col("windows")).alias("windows")]
-    runs = cut_lineage(runs.join(first, ["name", "run"]).select(*kept), "repeated_runs")
+    runs = runs.join(first.join(several, "name"), ["name", "run"]).where(~new | F.col("several")).select(*kept)
+    runs = cut_lineage(runs, "repeated_runs")
     whole = runs.where("windows is null").select("doc_id", "text_hash", "start", (F.col("start") + F.col("n") + window - 1).alias("end"))
     single = runs.where("windows is not null").select("doc_id", "text_hash", "name", "start", F.posexplode("windows").alias("nth", "hash"))
     earliest = single.groupBy("name", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
