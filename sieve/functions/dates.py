@@ -29,7 +29,7 @@ DATE_FORMATS = [
 
 DUMMY_DATE = dt.date(1900, 1, 1)
 # Reference time for "future" checks on the landing data.
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def parse_date(c) -> Column:

@@ -156,7 +156,7 @@ def digit_patterns(df: DataFrame, dataset: str, min_values: int = 10) -> DataFra
 
     out = per_value(df, string_columns(df), metrics, {"non_null": "bigint", "digits_only": "bigint", "leading_zero": "bigint"}, dataset)
     return out.where((F.col("non_null") >= min_values) & ((F.col("digits_only") > 0) | (F.col("leading_zero") > 0))).select(
-        "dataset", "column_name", "non_null", "digits_only", "leading_zero", (F.col("digits_only") / F.col("non_null")).alias("share")
+        "dataset", "column_name", "non_null", "digits_only", "leading_zero", (F.try_divide(F.col("digits_only"), F.col("non_null"))).alias("share")
     )
 
 
@@ -186,7 +186,7 @@ def sensitive_columns(df: DataFrame, dataset: str) -> DataFrame:
         return ms
 
     out = per_value(df, string_columns(df), metrics, {"non_null": "bigint", **{k: "bigint" for k in COLUMN_PATTERNS}}, dataset)
-    rates = [F.col(k) / F.col("non_null") for k in COLUMN_PATTERNS]
+    rates = [F.try_divide(F.col(k), F.col("non_null")) for k in COLUMN_PATTERNS]
     best_rate = F.greatest(*rates)
     best = F.lit(None).cast("string")
     for k, r in reversed(list(zip(COLUMN_PATTERNS, rates))):
@@ -211,7 +211,7 @@ def free_text_pii(df: DataFrame, dataset: str, column: str, high_ratio: float =
     exprs += [F.count_if(F.col(column).rlike(p)).alias(k) for k, p in FREE_TEXT_PATTERNS.items()]
     rows = [F.struct(F.lit(k).alias("kind"), F.col(k).cast("bigint").alias("hits")) for k in FREE_TEXT_PATTERNS]
     out = df.agg(*exprs).select("non_null", F.inline(F.array(*rows)))
-    ratio = F.col("hits") / F.col("non_null")
+    ratio = F.try_divide(F.col("hits"), F.col("non_null"))
     return out.select(
         F.lit(dataset).alias("dataset"),
         F.lit(column).alias("column_name"),
@@ -243,7 +243,7 @@ def mixed_numeric_text(df: DataFrame, dataset: str, low: float = 0.2, high: floa
         return {"n": F.count_if(present), "num": F.count_if(present & parse_number(value).isNotNull())}
 
     out = per_value(df, string_columns(df), metrics, {"n": "bigint", "num": "bigint"}, dataset)
-    rate = F.col("num") / F.col("n")
+    rate = F.try_divide(F.col("num"), F.col("n"))
     return out.where((rate > low) & (rate < high)).select("dataset", "column_name", rate.alias("parse_rate"))
 
 
@@ -298,7 +298,7 @@ def name_tokens(df: DataFrame, dataset: str, columns: list[str], caps_min: int =
         }
 
     out = per_value(df, columns, metrics, {"n": "bigint", "all_caps": "bigint", "repeated_token": "bigint"}, dataset)
-    share = F.col("all_caps") / F.col("n")
+    share = F.try_divide(F.col("all_caps"), F.col("n"))
     return out.select(
         "dataset", "column_name", "n", "all_caps", share.alias("all_caps_share"), "repeated_token",
         F.coalesce((F.col("n") > caps_min) & (share > 0) & (share < caps_max_share), F.lit(False)).alias("mixed_case_flag"),

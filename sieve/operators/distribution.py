@@ -91,14 +91,14 @@ def numeric_shape(df: DataFrame, dataset: str) -> DataFrame:
 
     out = per_column(df, cols, metrics, {"n": "bigint", "ints": "bigint", "r1000": "bigint", "r100": "bigint"}, dataset)
     n = F.col("n")
-    int_share = F.col("ints") / n
+    int_share = F.try_divide(F.col("ints"), n)
     return out.select(
         "dataset",
         "column_name",
         "n",
         int_share.alias("int_share"),
         F.coalesce(int_share.between(0.2, 0.8), F.lit(False)).alias("precision_anomaly"),
-        F.coalesce((n >= 50) & ((F.col("r1000") / n > 0.3) | (F.col("r100") / n > 0.5)), F.lit(False)).alias("round_anomaly"),
+        F.coalesce((n >= 50) & ((F.try_divide(F.col("r1000"), n) > 0.3) | (F.try_divide(F.col("r100"), n) > 0.5)), F.lit(False)).alias("round_anomaly"),
         F.coalesce((n >= 10) & (int_share == 1), F.lit(False)).alias("integer_as_float"),
     )
 
@@ -121,7 +121,7 @@ def date_distribution(df: DataFrame, dataset: str, columns: list[str]) -> DataFr
     out = per_column(df, columns, metrics, {"n": "bigint", "span_days": "double", "jan1": "bigint", "month_end": "bigint", "weekend": "bigint"}, dataset)
     n = F.col("n")
     span = F.col("span_days") / 365.25
-    jan1, me, we = F.col("jan1") / n, F.col("month_end") / n, F.col("weekend") / n
+    jan1, me, we = F.try_divide(F.col("jan1"), n), F.try_divide(F.col("month_end"), n), F.try_divide(F.col("weekend"), n)
     return out.select(
         "dataset",
         "column_name",
@@ -180,7 +180,7 @@ def ambiguous_booleans(df: DataFrame, dataset: str, min_variants: int = 3, min_c
         }
 
     out = per_column(df, string_columns(df), metrics, {"n": "bigint", "covered": "bigint", "variants": "array<string>"})
-    coverage = F.col("covered") / F.col("n")
+    coverage = F.try_divide(F.col("covered"), F.col("n"))
     return out.where((F.size("variants") >= min_variants) & (coverage >= min_coverage)).select(
         "column_name", "variants", coverage.alias("coverage")
     )
@@ -199,7 +199,7 @@ def systematic_placeholders(df: DataFrame, dataset: str, min_values: int = 20, t
     looks = F.lit(False)
     for frag in PLACEHOLDER_FRAGMENTS:
         looks = looks | F.lower("value").contains(frag)
-    share = F.col("count") / F.col("non_null")
+    share = F.try_divide(F.col("count"), F.col("non_null"))
     return ranked.where((F.col("non_null") >= min_values) & (F.col("rn") <= top) & (share > min_share) & looks).select(
         F.lit(dataset).alias("dataset"), "column_name", "value", share.alias("share")
     )

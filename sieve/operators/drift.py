@@ -40,8 +40,8 @@ def day_over_day(profile: DataFrame, row_change: float = 0.15, null_change: floa
     for c in ["rows", "nulls", "distinct", "mean"]:
         p = p.withColumn(f"prev_{c}", F.lag(c).over(w))
     p = p.where(F.col("prev_rows").isNotNull())
-    null_rate, prev_null_rate = F.col("nulls") / F.col("rows"), F.col("prev_nulls") / F.col("prev_rows")
-    rel_rows = F.abs(F.col("rows") - F.col("prev_rows")) / F.col("prev_rows")
+    null_rate, prev_null_rate = F.try_divide(F.col("nulls"), F.col("rows")), F.try_divide(F.col("prev_nulls"), F.col("prev_rows"))
+    rel_rows = F.try_divide(F.abs(F.col("rows") - F.col("prev_rows")), F.col("prev_rows"))
     return p.select(
         "batch_date",
         "column_name",
@@ -49,9 +49,9 @@ def day_over_day(profile: DataFrame, row_change: float = 0.15, null_change: floa
         (rel_rows > row_change).alias("row_drift"),
         (F.abs(null_rate - prev_null_rate) > null_change).alias("null_drift"),
         ((F.col("prev_distinct") > min_prev_distinct)
-         & (F.abs(F.col("distinct") - F.col("prev_distinct")) / F.col("prev_distinct") > distinct_change)).alias("distinct_drift"),
+         & (F.try_divide(F.abs(F.col("distinct") - F.col("prev_distinct")), F.col("prev_distinct")) > distinct_change)).alias("distinct_drift"),
         F.coalesce(
-            (F.col("prev_mean") != 0) & (F.abs(F.col("mean") - F.col("prev_mean")) / F.abs(F.col("prev_mean")) > mean_change),
+            (F.col("prev_mean") != 0) & (F.try_divide(F.abs(F.col("mean") - F.col("prev_mean")), F.abs(F.col("prev_mean"))) > mean_change),
             F.lit(False),
         ).alias("mean_drift"),
     )

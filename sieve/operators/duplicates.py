@@ -6,19 +6,15 @@ sku can hold a large share of rows).  So:
 * counts use grouped aggregation, which pre-aggregates map-side;
 * "keep the latest row per key" is an aggregation of ``max(struct(order keys..., row))`` —
   also map-side combined — instead of a window over the whole group;
-* flagging repeats splits each group of identical rows into salted sub-groups before any
-  window runs, so no task sees a whole hot group.
+* flagging repeats counts identical rows and expands the counts again, so no task sorts a
+  whole hot group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Number of sub-groups a group of identical rows is split into when flagging repeats.
-FLAG_SALTS = 32
-
-
 def duplicate_summary(df: DataFrame, dataset: str, key: str) -> DataFrame:
     """dup_key_rows, dup_rows (rows equal to another row in every column, null = null) and
     surplus_rows (rows minus distinct rows) of a table."""
@@ -50,27 +46,24 @@ def latest_per_key(df: DataFrame, key: Column, order: list[Column]) -> DataFrame
     return best.select("_best._row.*")
 
 
-def flag_repeats(df: DataFrame, flag: str = "_is_duplicate", salts: int = FLAG_SALTS, keys: list[str] | None = None) -> DataFrame:
+def flag_repeats(df: DataFrame, flag: str = "_is_duplicate", keys: list[str] | None = None, block: int = 10_000) -> DataFrame:
     """All rows plus ``flag``: false for exactly one row of every group of rows equal in
     ``keys`` (default: all columns; null equals null), true for the others.
 
-    Each group is split into ``salts`` sub-groups by a hash of a per-row id; a window numbers
-    rows inside sub-groups, and the smallest salt present in a group (a map-side combined
-    aggregate, one row per group) decides which sub-group's first row stays unflagged.
-    The row id derives from the scan's split and position, which a retried task reproduces.
+    Equal rows are counted, which combines map-side, and each count is expanded again in
+    blocks.  No row needs an id, so a retried task can't change the outcome.
     """
-    cols = keys or df.columns
-    with_salt = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
-        "_salt", F.pmod(F.xxhash64("_rid"), F.lit(salts))
-    )
-    numbered = with_salt.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*cols, "_salt").orderBy("_rid"))
-    )
-    first_salt = with_salt.groupBy(*cols).agg(F.min("_salt").alias("_min_salt"))
-    cond = [numbered[c].eqNullSafe(first_salt[c]) for c in cols]
-    joined = numbered.join(first_salt, cond, "inner")
-    keep = (numbered["_salt"] == first_salt["_min_salt"]) & (numbered["_rn"] == 1)
-    return joined.select(*[numbered[c] for c in df.columns], (~keep).alias(flag))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    others = [c for c in df.columns if c not in (keys or df.columns)]
+    first = F.lit(True)
+    if others:
+        least = counted.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(F.min(F.struct(*others)).alias("_least"))
+        counted = counted.join(least, [counted[k].eqNullSafe(least[f"_key_{k}"]) for k in keys])
+        first = F.struct(*others).eqNullSafe(F.col("_least"))
+    blocks = counted.withColumn("_first", first).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / block))))
+    left = F.least(F.lit(block).cast("long"), F.col("_n") - F.col("_block") * block)
+    expanded = blocks.withColumn("_nth", F.explode(F.sequence(F.lit(1).cast("long"), left)))
+    return expanded.select(*df.columns, (~(F.col("_first") & (F.col("_block") == 0) & (F.col("_nth") == 1))).alias(flag))
 
 
 def business_key_summary(df: DataFrame, dataset: str, key: str, placeholders: list[str]) -> DataFrame:

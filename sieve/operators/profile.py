@@ -64,7 +64,7 @@ def column_profile(df: DataFrame, dataset: str) -> DataFrame:
         F.element_at(type_map, F.col("column_name")).alias("data_type"),
         "row_count",
         "null_count",
-        (F.col("null_count") / F.col("row_count")).alias("null_fraction"),
+        (F.try_divide(F.col("null_count"), F.col("row_count"))).alias("null_fraction"),
         "distinct_count",
         ((F.col("null_count") == 0) & (F.col("distinct_count") == F.col("row_count"))).alias("candidate_key"),
     )
@@ -144,35 +144,18 @@ def approximate_profile(df: DataFrame, relative_sd: float = 0.01, accuracy: int
     )
 
 
-# Column-name fragments that mark identifiers, contact points and dates when choosing which
-# columns to profile in depth first.
-KEY_NAME_HINTS = ["id", "key", "code", "ref", "pk"]
-CONTACT_NAME_HINTS = ["email", "phone", "mobile", "contact", "tel", "uuid", "guid", "uid"]
-DATE_NAME_HINTS = ["date", "time", "dt", "created", "updated", "_at"]
-
-
-def priority_columns(df: DataFrame, top_n: int = 15, semantic: dict[str, str] | None = None) -> list[tuple[str, int]]:
-    """Columns to profile in depth first, with their priority: declared ids 10, key-like
-    names 9, contact points 8, dates 7, numbers 6, the rest 1 (stable within a priority).
-    Works on the schema only."""
-    semantic = semantic or {}
-    scored = []
-    for pos, f in enumerate(df.schema.fields):
-        name, tag = f.name.lower(), semantic.get(f.name, "").lower()
-        if tag in ("id", "pk"):
-            score = 10
-        elif any(h in name for h in KEY_NAME_HINTS):
-            score = 9
-        elif tag in ("email", "phone", "uuid") or any(h in name for h in CONTACT_NAME_HINTS):
-            score = 8
-        elif tag in ("date", "datetime") or any(h in name for h in DATE_NAME_HINTS):
-            score = 7
-        elif tag == "metric" or isinstance(f.dataType, NUMERIC_TYPES):
-            score = 6
-        else:
-            score = 1
-        scored.append((-score, pos, f.name, score))
-    return [(name, score) for _, _, name, score in sorted(scored)[:top_n]]
+def priority_columns(df: DataFrame) -> DataFrame:
+    """(column_name, priority, rank) of all columns, the most telling first: priority is the
+    share of rows with a value times the share of distinct ones among the values, so keys come
+    first and constant or empty columns last."""
+    counts = value_frequencies(df, df.columns).groupBy("column_name").agg(
+        F.sum("count").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("count"))), F.lit(0)).alias("filled"),
+        F.count_if(F.col("value").isNotNull() & (F.col("count") > 0)).alias("distinct"),
+    )
+    varied = F.coalesce(F.try_divide(F.col("distinct") - F.when(F.col("distinct") == 1, 1).otherwise(0), F.col("filled")), F.lit(0.0))
+    scored = counts.select("column_name", F.round(F.try_divide("filled", "rows") * varied, 4).alias("priority"))
+    return scored.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("priority"), "column_name")))
 
 
 def sample_values(df: DataFrame, columns: list[str], k: int = 20) -> DataFrame:
@@ -246,7 +229,7 @@ def mode_and_extremes(df: DataFrame, dataset: str, wide_limit: int = 200) -> Dat
     return lengths.join(modes, "column_name", "left").select(
         F.lit(dataset).alias("dataset"),
         "column_name",
-        (F.col("mode_count") / F.col("non_null")).alias("mode_share"),
+        (F.try_divide(F.col("mode_count"), F.col("non_null"))).alias("mode_share"),
         "max_length",
         F.lit(wide).alias("wide_table"),
     )
@@ -263,7 +246,7 @@ def low_variance(df: DataFrame, dataset: str, min_rows: int = 50, max_distinct:
         F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").alias("value"))).alias("top"),
     ).where(F.col("distinct") <= max_distinct)
     rows = df.count()
-    share = -F.col("top.neg") / F.col("non_null")
+    share = F.try_divide(-F.col("top.neg"), F.col("non_null"))
     out = stats.where(share >= min_share).select(
         F.lit(dataset).alias("dataset"),
         "column_name",
@@ -315,7 +298,7 @@ def type_hints(df: DataFrame, dataset: str, columns: list[str] | None = None) ->
 
     out = per_value(df, columns, metrics, {"n": "bigint", "num": "bigint", "date": "bigint", "bool": "bigint"}, dataset)
     n = F.col("n")
-    num_rate, date_rate, bool_rate = F.col("num") / n, F.col("date") / n, F.col("bool") / n
+    num_rate, date_rate, bool_rate = F.try_divide(F.col("num"), n), F.try_divide(F.col("date"), n), F.try_divide(F.col("bool"), n)
     return out.select(
         "dataset",
         "column_name",
@@ -351,13 +334,13 @@ def null_concentration(df: DataFrame, dataset: str, categories: list[str], min_g
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n__{c}").alias("nulls")) for c in others])),
     ).where(F.col("column_name") != F.col("category_column"))
     w = Window.partitionBy("column_name", "category_column").orderBy(
-        F.desc(F.col("nulls") / F.col("rows")), F.col("category_value").asc_nulls_last()
+        F.desc(F.try_divide(F.col("nulls"), F.col("rows"))), F.col("category_value").asc_nulls_last()
     )
     worst = long.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
-    return worst.where(F.col("nulls") / F.col("rows") > threshold).select(
+    return worst.where(F.try_divide(F.col("nulls"), F.col("rows")) > threshold).select(
         F.lit(dataset).alias("dataset"),
         "column_name",
         "category_column",
         "category_value",
-        (F.col("nulls") / F.col("rows")).alias("mnar_rate"),
+        (F.try_divide(F.col("nulls"), F.col("rows"))).alias("mnar_rate"),
     )

@@ -1,7 +1,7 @@
 """Semantic typing of string columns: what kind of thing each column holds.
 
 All detectors are ratios of pattern matches over every non-null value, computed in one
-aggregation per table; the decision is a ``CASE`` over those ratios.
+aggregation per table; the best match decides.
 """
 
 from __future__ import annotations
@@ -16,13 +16,9 @@ from sieve.functions.text import strip
 from sieve.operators.metrics import per_value, stack_values, string_columns
 from sieve.operators.profile import BOOLEAN_TOKENS
 
-# Column-name fragments that mark a phone column.
-PHONE_NAME_HINTS = ["phone", "mobile", "cell", "tel", "contact_no"]
-
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[1-5][0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
 URL_PATTERN = r"^(?i)(https?|ftp)://[^\s/$.?#].[^\s]*$"
 IP_PATTERN = r"^((25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(25[0-5]|2[0-4]\d|1?\d?\d)$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}"
 
 # Date-format shapes, tested in this order on trimmed values.
 DATE_SHAPES = [
@@ -34,61 +30,43 @@ DATE_SHAPES = [
 ]
 
 
-def semantic_types(df: DataFrame, dataset: str, columns: list[str] | None = None) -> DataFrame:
-    """Semantic type per string column, from match rates over all non-null values.
+# Kinds of values from the most to the least specific; of equal match rates, the first wins.
+SEMANTIC_KINDS = ["uuid", "email", "url", "ip_address", "date", "national_id", "boolean_like", "phone", "numeric_id"]
+
+
+def semantic_types(df: DataFrame, dataset: str, columns: list[str] | None = None, least_rate: float = 0.5) -> DataFrame:
+    """Semantic type per string column: the kind that most of its non-null values match.
 
-    Order of decision: phone-like name, uuid >= .7, ip >= .6, url >= .5, e-mail ('@') >= .5,
-    boolean-like >= .8, ISO date >= .5, parseable date >= .7, national id (Aadhaar, PAN,
-    GSTIN) >= .4, digits >= .9 (numeric id), mean length > 50 (free text), else categorical.
-    """
+    Where no kind reaches ``least_rate``, a column of several words per value is free text and
+    any other is categorical.  Columns without values are unknown."""
     columns = columns if columns is not None else string_columns(df)
 
     def metrics(value: Column) -> dict[str, Column]:
-        v = strip(value)
-        nn = value.isNotNull()
-        compact = remove_spaces(value)
-        national = compact.rlike(r"^[2-9][0-9]{11}$") | F.upper(compact).rlike(PAN_PATTERN) | F.upper(compact).rlike(GSTIN_PATTERN)
-        return {
-            "n": F.count(value),
-            "uuid": F.count_if(nn & v.rlike(UUID_PATTERN)),
-            "ip": F.count_if(nn & v.rlike(IP_PATTERN)),
-            "url": F.count_if(nn & v.rlike(URL_PATTERN)),
-            "email": F.count_if(nn & v.contains("@")),
-            "bool": F.count_if(nn & F.lower(v).isin(BOOLEAN_TOKENS)),
-            "iso": F.count_if(nn & v.rlike(ISO_DATE_PATTERN)),
-            "date": F.count_if(nn & parse_date(value).isNotNull()),
-            "national": F.count_if(nn & national),
-            "digits": F.count_if(nn & v.rlike(r"^\d+$")),
-            "mean_len": F.avg(F.length(value)),
+        v, compact = strip(value), F.upper(remove_spaces(value))
+        matches = {
+            "uuid": v.rlike(UUID_PATTERN),
+            "email": v.rlike(r"^[^@\s]+@[^@\s]+$"),
+            "url": v.rlike(URL_PATTERN),
+            "ip_address": v.rlike(IP_PATTERN),
+            "date": parse_date(value).isNotNull(),
+            "national_id": compact.rlike(r"^[2-9][0-9]{11}$") | compact.rlike(PAN_PATTERN) | compact.rlike(GSTIN_PATTERN),
+            "boolean_like": F.lower(v).isin(BOOLEAN_TOKENS),
+            "phone": phone_bucket(value).isin("e164", "national"),
+            "numeric_id": v.rlike(r"^[0-9]+$"),
         }
+        return {"n": F.count(value), "spaces": F.avg(F.regexp_count(v, F.lit(r"\s+"))), **{k: F.count_if(value.isNotNull() & m) for k, m in matches.items()}}
 
-    kinds = ["n", "uuid", "ip", "url", "email", "bool", "iso", "date", "national", "digits"]
-    out = per_value(df, columns, metrics, {**{k: "bigint" for k in kinds}, "mean_len": "double"}, dataset)
-    n = F.col("n")
-
-    def rate(k: str) -> Column:
-        return F.col(k) / n
-
-    phone_name = F.lit(False)
-    for h in PHONE_NAME_HINTS:
-        phone_name = phone_name | F.lower(F.col("column_name")).contains(h)
+    types = {"n": "bigint", "spaces": "double", **{k: "bigint" for k in SEMANTIC_KINDS}}
+    out = per_value(df, columns, metrics, types, dataset)
+    rates = [F.struct(F.coalesce(F.try_divide(k, "n"), F.lit(0.0)).alias("rate"), F.lit(-i).alias("order"), F.lit(k).alias("kind")) for i, k in enumerate(SEMANTIC_KINDS)]
+    best = out.withColumn("best", F.array_max(F.array(*rates)))
     semantic = (
-        F.when(n == 0, "unknown")
-        .when(phone_name, "phone")
-        .when(rate("uuid") >= 0.7, "uuid")
-        .when(rate("ip") >= 0.6, "ip_address")
-        .when(rate("url") >= 0.5, "url")
-        .when(rate("email") >= 0.5, "email")
-        .when(rate("bool") >= 0.8, "boolean_like")
-        .when(rate("iso") >= 0.5, "date")
-        .when(rate("date") >= 0.7, "date")
-        .when(rate("national") >= 0.4, "national_id")
-        .when(rate("digits") >= 0.9, "numeric_id")
-        .when(F.col("mean_len") > 50, "free_text")
+        F.when(F.col("n") == 0, "unknown")
+        .when(F.col("best.rate") >= least_rate, F.col("best.kind"))
+        .when(F.col("spaces") >= 4, "free_text")
         .otherwise("categorical")
     )
-    confidence = F.greatest(*[rate(k) for k in kinds[1:]])
-    return out.select("dataset", "column_name", semantic.alias("semantic_type"), confidence.alias("best_match_rate"), n.alias("non_null"))
+    return best.select("dataset", "column_name", semantic.alias("semantic_type"), F.col("best.rate").alias("best_match_rate"), F.col("n").alias("non_null"))
 
 
 def date_format_counts(df: DataFrame, dataset: str, columns: list[str]) -> DataFrame:

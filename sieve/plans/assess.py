@@ -84,7 +84,7 @@ def assess_landing_tables(spark: SparkSession, base: str, out_dir: str | None =
     )
     table_rows = summary.select("dataset", F.col("rows").alias("table_rows"))
     issues = union_all([row_issues, distribution_issues(spark, base)]).join(table_rows, "dataset", "left")
-    issues = issues.withColumn("fraction", F.col("count") / F.col("table_rows")).select(*ISSUE_COLUMNS)
+    issues = issues.withColumn("fraction", F.try_divide(F.col("count"), F.col("table_rows"))).select(*ISSUE_COLUMNS)
     issues = write_and_read(issues, f"{out_dir}/issues")
     scores = write_and_read(score_ops.dq_scores(counts, summary), f"{out_dir}/scores")
     return issues.join(scores.withColumnRenamed("score", "dataset_score"), "dataset", "left")

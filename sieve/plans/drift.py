@@ -37,7 +37,7 @@ def contact_profile_snapshots(spark: SparkSession, base: str, out_dir: str | Non
     contacts = read_table(spark, base, "contacts")
     profile = drift.daily_profile(contacts, F.to_date("ingested_at"), contacts.columns, ["age"])
     snapshot = profile.select(
-        "batch_date", "column_name", (F.col("nulls") / F.col("rows")).alias("null_pct"),
+        "batch_date", "column_name", (F.try_divide(F.col("nulls"), F.col("rows"))).alias("null_pct"),
         F.col("distinct").alias("distinct_count"), "mean",
     )
     append_table(snapshot, f"{out_dir}/contact_profile_snapshots")

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sieve.functions import text as tx
 from sieve.functions.numbers import clean_double
@@ -18,7 +19,7 @@ from sieve.session import run_dir
 from sieve.sources.landing import PRIMARY_KEYS, read_table
 from sieve.sources.sinks import append_table, append_with_schema_check, write_and_read, write_table
 
-DEFAULT_WATERMARK = dt.datetime(2026, 1, 1, 0, 0, 0)
+DEFAULT_WATERMARK = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 # Order-line columns that may never be null in the loaded target.
 NON_NULLABLE_LINE_COLUMNS = ["line_id", "order_id", "line_no", "qty", "updated_at", "ingested_at"]
 
@@ -47,7 +48,8 @@ def incremental_load(spark: SparkSession, source: DataFrame, key: str, ts: str,
     batch = source.where(F.col(ts) > F.lit(wm)).dropDuplicates([key])
     (batch.withColumn("load_batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(target_path))
-    loaded = spark.read.parquet(target_path).where(F.col("load_batch") == batch_id).drop("load_batch")
+    schema = T.StructType([*batch.schema.fields, T.StructField("load_batch", T.StringType())])  # an empty first run leaves no files to infer it from
+    loaded = spark.read.schema(schema).parquet(target_path).where(F.col("load_batch") == batch_id).drop("load_batch")
     new_wm = loaded.agg(F.max(ts).alias("wm")).first()["wm"]
     if new_wm is not None:
         control = spark.createDataFrame([(new_wm, batch_id)], "watermark timestamp, batch_id string")

@@ -140,10 +140,10 @@ def run_order_load(spark: SparkSession, raw: DataFrame, out_dir: str, run_id: st
 
 def reconciliation(raw: DataFrame, quarantined: DataFrame, valid: DataFrame, written: DataFrame) -> DataFrame:
     """Stage counts of a load and whether source = quarantined + deduplicated + written;
-    deduplicated = valid rows not written, each count taken from its own table."""
+    deduplicated = valid rows beyond the first of their order id, so a lost row leaves a gap."""
     n = {name: one_row(df.agg(F.count(F.lit(1)).alias("n")))["n"]
          for name, df in [("source", raw), ("quarantined", quarantined), ("valid", valid), ("written", written)]}
-    n["deduplicated"] = n["valid"] - n["written"]
+    n["deduplicated"] = n["valid"] - one_row(valid.agg(F.count_distinct("order_id").alias("n")))["n"]
     balanced = n["source"] == n["quarantined"] + n["deduplicated"] + n["written"]
     stages = ["source", "quarantined", "deduplicated", "written"]
     rows = [(name, i + 1, n[name], balanced) for i, name in enumerate(stages)]

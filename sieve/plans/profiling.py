@@ -101,17 +101,13 @@ def landing_mode_and_extremes(spark: SparkSession, base: str) -> DataFrame:
     return union_all([profile.mode_and_extremes(read_table(spark, base, t), t) for t in ASSESSED_TABLES])
 
 
-def landing_priority_samples(spark: SparkSession, base: str, top_n: int = 15, k: int = 20) -> DataFrame:
-    """The priority columns of each landing table (ids, contact points, dates, numbers first)
-    with up to twenty sample values each."""
+def landing_priority_samples(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """All columns of each landing table, the most telling first, with up to ``k`` sample values."""
     frames = []
     for t in LANDING_TABLES:
         df = read_table(spark, base, t)
-        ranked = profile.priority_columns(df, top_n)
-        order = spark.createDataFrame([(c, s, i + 1) for i, (c, s) in enumerate(ranked)], "column_name string, priority int, rank int")
-        samples = profile.sample_values(df, [c for c, _ in ranked], k)
-        frames.append(order.join(samples, "column_name", "left").select(
-            F.lit(t).alias("dataset"), "column_name", "priority", "rank", "samples"))
+        ranked = profile.priority_columns(df).join(profile.sample_values(df, df.columns, k), "column_name", "left")
+        frames.append(ranked.select(F.lit(t).alias("dataset"), "column_name", "priority", "rank", "samples"))
     return union_all(frames)
 
 

@@ -5,12 +5,13 @@ pinned to UTC before any timestamp is parsed or compared.
 
 Jobs that must persist something (quarantine tables, control tables, snapshots) write below
 the shared folder that the cluster names in ``spark.checkpoint.dir``.  Only when the session
-names none (a laptop or a test) does the library create a folder of its own and register it
+names none and runs in one process (a laptop or a test) does the library create a folder of its own and register it
 as the checkpoint folder, so that every later write lands in the same place.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -34,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="sieve-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

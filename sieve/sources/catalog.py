@@ -19,8 +19,9 @@ from sieve.sources.landing import spark_type_name
 # Words that make a statement something other than a read-only query.
 FORBIDDEN_WORDS = [
     "insert", "update", "delete", "merge", "drop", "create", "alter", "truncate", "grant", "revoke",
-    "refresh", "cache", "uncache", "set", "reset", "add", "load", "msck", "use", "replace", "analyze",
+    "refresh", "cache", "uncache", "set", "reset", "add", "load", "msck", "use", "analyze",
     "repair", "export", "import", "call", "declare", "execute",
+    "reflect", "try_reflect", "java_method",  # these run any Java method
 ]
 
 
@@ -95,6 +96,8 @@ def check_select(sql: str) -> str:
     bad = sorted(set(words) & set(FORBIDDEN_WORDS))
     if bad:
         raise RejectedQuery(f"statement contains {', '.join(bad)}")
+    if re.search(r"\w\s*\.\s*``", bare) and re.search(r"\b(from|join)\s+\w+\s*\.\s*``", bare, re.I):
+        raise RejectedQuery("files can't be read by path")
     return text
 
 

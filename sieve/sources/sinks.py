@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Formats Spark writes natively; anything else falls back to Parquet.
-WRITABLE_FORMATS = ["parquet", "csv", "json", "orc", "text"]
+# Formats that hold any table; everything else falls back to Parquet.
+WRITABLE_FORMATS = ["parquet", "csv", "json", "orc"]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> str:

@@ -20,7 +20,7 @@ def test_flag_repeats_one_unflagged_per_group(spark):
     hot = [(1, "same")] * 500
     rows = hot + [(2, "x"), (2, "x"), (3, None), (3, None), (4, "y")]
     df = spark.createDataFrame(rows, "a int, b string").repartition(7)
-    flagged = duplicates.flag_repeats(df, salts=8)
+    flagged = duplicates.flag_repeats(df, block=7)
     per_group = flagged.groupBy("a", "b").agg(F.count_if(~F.col("_is_duplicate")).alias("kept"), F.count(F.lit(1)).alias("n"))
     got = {(r.a, r.b): (r.kept, r.n) for r in per_group.collect()}
     assert got == {(1, "same"): (1, 500), (2, "x"): (1, 2), (3, None): (1, 2), (4, "y"): (1, 1)}

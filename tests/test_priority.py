@@ -6,9 +6,11 @@ from sieve.operators import profile
 
 
 def test_priority_order(spark):
-    df = spark.createDataFrame([], "note string, amount double, created_at timestamp, email string, order_id string, misc string")
-    ranked = profile.priority_columns(df, top_n=4, semantic={"misc": "pk"})
-    assert ranked == [("misc", 10), ("order_id", 9), ("email", 8), ("created_at", 7)]
+    """Distinct and complete columns first, constant and empty ones last."""
+    rows = [(i, f"c{i % 5}", "same", None, f"u{i}" if i % 2 else None) for i in range(20)]
+    df = spark.createDataFrame(rows, "id int, city string, fixed string, empty string, half string")
+    ranked = [r["column_name"] for r in profile.priority_columns(df).orderBy("rank").collect()]
+    assert ranked == ["id", "half", "city", "empty", "fixed"]
 
 
 def test_sample_values_bounded_and_sorted(spark):

@@ -27,10 +27,12 @@ def test_rule_predicates(spark):
     assert count(df, {"column_name": "amount", "rule_type": "non_negative", "params": {}}) == 0
 
 
-def test_suggested_rules_from_schema(spark):
-    df = spark.createDataFrame([], "order_id string, order_date string, ship_date string, qty double, contact_id bigint, note string")
-    got = [(r["rule_type"], r["column_name"], r["params"].get("before")) for r in rules.suggest_rules(df, "t")]
-    assert got == [("date_order", "ship_date", "order_date"), ("non_negative", "qty", None)]
+def test_suggested_rules_hold_in_nearly_all_rows(spark):
+    rows = [(f"SO{i}", f"2025-01-{i % 20 + 1:02d}", f"2025-02-{i % 20 + 1:02d}", float(i), -1.0 if i % 2 else 1.0, None) for i in range(40)]
+    rows[0] = ("SO0", "2025-03-01", "2025-02-01", -5.0, 1.0, None)  # one row breaks both rules
+    df = spark.createDataFrame(rows, "order_id string, ordered string, shipped string, qty double, balance double, empty double")
+    got = {(r["rule_type"], r["column_name"], r["params"].get("before")) for r in rules.suggest_rules(df, "t")}
+    assert got == {("date_order", "shipped", "ordered"), ("non_negative", "qty", None)}
 
 
 def test_version_diff(spark):
