@@ -22,7 +22,10 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +41,8 @@ _HEAD, _HEAD_SIZE = "<IBHH", struct.calcsize("<IBHH")
 _FOOTER, _FOOTER_SIZE = "<QQ4s", struct.calcsize("<QQ4s")
 _MARK = b"PFOR"
 _NO_ID = -(2**63)
-_MOST_CACHED = 1_000_000
+_MOST_CACHED = 1_500_000
+_AT_ONCE = 500
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -67,28 +71,41 @@ def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
 
 
-class _Ids(dict):
-    """The ids of words as bytes.  Tokens never span white space, so each word is encoded once."""
+class _Ids:
+    """The ids of texts as bytes.  Tokens never span white space, so each word is encoded once."""
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallel part
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.known: dict[bytes, bytes] = {}
 
-    def of(self, text: bytes) -> bytes:
-        words = text.split()  # of bytes: only ASCII white space splits
-        if len(self) > _MOST_CACHED:
-            self.clear()
-        new = [w for w in set(words) if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+    def of(self, texts: list[bytes]) -> Iterator[bytes]:
+        split = [_folded(x).split() for x in texts]  # of bytes: only ASCII white space splits
+        if len(self.known) > _MOST_CACHED:
+            self.known.clear()
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+
+
+def _folded(text: bytes) -> bytes:
+    """The text with A-Z in lower case, which the tokenizer does too, so that fewer words differ.
+    Texts with accents of their own or special tokens are left to the tokenizer."""
+    return text if b"<|" in text or b"\xcc" in text or b"\xcd" in text else text.lower()
+
+
+@cache
+def _ids(tokenizer_file: str) -> _Ids:
+    """One for all tasks that a Python process runs."""
+    return _Ids(tokenizer_file)
 
 
 def _write(folder: str, tokenizer_file: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = _Ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words, end = _ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
         system, root = _open(folder)
         system.create_dir(root, recursive=True)
         name, first = f"{uuid.uuid4().hex}.pfor", None
@@ -103,10 +120,11 @@ def _write(folder: str, tokenizer_file: str, end_id: int):
                     at += out.write(pack_block(ids[i : i + BLOCK]))
                 return b"" if last else data[len(ids) // BLOCK * BLOCK * 4 :]
 
-            for batch in batches:
-                for doc_id, tie, text in zip(batch["doc_id"].to_pylist(), batch["tie"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            for part in (batch.slice(i, _AT_ONCE) for batch in batches for i in range(0, batch.num_rows, _AT_ONCE)):
+                texts = [x or b"" for x in part["text"].cast(pa.binary()).to_pylist()]
+                for doc_id, tie, ids in zip(part["doc_id"].to_pylist(), part["tie"].to_pylist(), words.of(texts)):
                     first = first or (doc_id, tie)
-                    data = words.of(text or b"") + end
+                    data = ids + end
                     docs.append(_NO_ID if doc_id is None else doc_id)
                     sizes.append(len(data) // 4)
                     rest = blocks(rest + data)
