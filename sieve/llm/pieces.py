@@ -19,6 +19,7 @@ Null and empty texts have no ids.  Decoding gives back the text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import ahocorasick
 import pyarrow as pa
@@ -152,11 +153,17 @@ class PieceCoder:
         return b"".join(map(self.decoded.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+@cache
+def _coder(model_file: str) -> PieceCoder:
+    """One for all tasks that a Python process runs."""
+    return PieceCoder(model_file)
+
+
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): ids (array) and decoded, the text made from them."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model_file)
+        coder = _coder(model_file)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):  # ids take several times the room of a text
                 part = batch.slice(start, 500)
