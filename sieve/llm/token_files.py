@@ -25,10 +25,10 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,17 @@ _FOOTER, _FOOTER_SIZE = "<QQ4s", struct.calcsize("<QQ4s")
 _MARK = b"PFOR"
 _NO_ID = -(2**63)
 _MOST_CACHED = 1_500_000
-_AT_ONCE = 500
+_BYTES_AT_ONCE = 1 << 24
+#: Words that the tokenizer's normalisation leaves as they are.
+_PLAIN = re.compile("[!-@[-~ß-öø-ÿ]+")
+#: Special tokens and accents of their own: such texts are left to the tokenizer.  All others are put in lower case
+#: first, as it does too, so that fewer words differ.
+_CASE_MATTERS = "<[|]|[\u0300-\u037f]"
+
+
+def _cell(width: int) -> int:
+    """Bytes of the numbers from which so many bits are taken."""
+    return 2 if width <= 16 else 4
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -50,7 +60,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     above = (ids - np.uint32(least)).astype(np.uint32)
     fitting = int(_FITTING * (len(ids) - 1))
     width = int(np.partition(above, fitting)[fitting]).bit_length()
-    bits = np.unpackbits(above.astype(">u4").view(np.uint8)).reshape(-1, 32)[:, 32 - width :]
+    cell = _cell(width)
+    bits = np.unpackbits(above.astype(f">u{cell}").view(np.uint8)).reshape(-1, 8 * cell)[:, 8 * cell - width :]
     upper = above.astype(np.uint64) >> np.uint64(width)
     places = np.flatnonzero(upper)
     return b"".join((struct.pack(_HEAD, least, width, len(ids), len(places)), np.packbits(bits).tobytes(), places.astype("<u2").tobytes(), upper[places].astype("<u4").tobytes()))
@@ -59,9 +70,10 @@ def pack_block(ids: np.ndarray) -> bytes:
 def unpack_block(data: memoryview | bytes) -> np.ndarray:
     least, width, n, exceptions = struct.unpack_from(_HEAD, data)
     size = (n * width + 7) // 8
-    bits = np.zeros((n, 32), np.uint8)
-    bits[:, 32 - width :] = np.unpackbits(np.frombuffer(data, np.uint8, size, _HEAD_SIZE), count=n * width).reshape(n, width)
-    ids = np.packbits(bits).view(">u4").astype(np.uint32)
+    cell = _cell(width)
+    bits = np.zeros((n, 8 * cell), np.uint8)
+    bits[:, 8 * cell - width :] = np.unpackbits(np.frombuffer(data, np.uint8, size, _HEAD_SIZE), count=n * width).reshape(n, width)
+    ids = np.packbits(bits).view(f">u{cell}").astype(np.uint32)
     places = np.frombuffer(data, "<u2", exceptions, _HEAD_SIZE + size)
     ids[places] |= (np.frombuffer(data, "<u4", exceptions, _HEAD_SIZE + size + 2 * exceptions).astype(np.uint64) << np.uint64(width)).astype(np.uint32)
     return ids + np.uint32(least)
@@ -72,29 +84,52 @@ def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 class _Ids:
-    """The ids of texts as bytes.  Tokens never span white space, so each word is encoded once."""
+    """The ids of texts.  Tokens never span white space, so each distinct word is encoded once."""
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallel part
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
+        self.tokenizer, self.plain = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        apart = [i for x in self.tokenizer.encode_batch(["a", "b"], add_special_tokens=False) for i in x.ids]
+        if self.tokenizer.encode("A  b\n", add_special_tokens=False).ids != apart:
+            raise ValueError("only tokenizers that drop white space and ignore case can be used")
+        self.plain.normalizer = normalizers.Sequence([])  # for words that are normalised already
+        self.known: dict[str, bytes] = {}
 
-    def of(self, texts: list[bytes]) -> Iterator[bytes]:
-        split = [_folded(x).split() for x in texts]  # of bytes: only ASCII white space splits
+    def _learn(self, words: list[str]) -> None:
         if len(self.known) > _MOST_CACHED:
             self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
-
-
-def _folded(text: bytes) -> bytes:
-    """The text with A-Z in lower case, which the tokenizer does too, so that fewer words differ.
-    Texts with accents of their own or special tokens are left to the tokenizer."""
-    return text if b"<|" in text or b"\xcc" in text or b"\xcd" in text else text.lower()
+        new = [w for w in words if w not in self.known]
+        plain = [w for w in new if _PLAIN.fullmatch(w)]
+        for tokenizer, part in ((self.plain, plain), (self.tokenizer, [w for w in new if not _PLAIN.fullmatch(w)])):
+            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts one after another, and how many each text has."""
+        texts = texts.fill_null("")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, _CASE_MATTERS), texts, pc.ascii_lower(texts)))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        ids = [self.known[w] for w in distinct]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        by_word = pa.ListArray.from_arrays(pa.array(_sums(lengths), pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.uint32)))
+        ends = _sums(lengths[words.indices.to_numpy()])[_sums(pc.list_value_length(split).to_numpy())]
+        return by_word.take(words.indices).flatten().to_numpy(), np.diff(ends)
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Running totals from 0."""
+    return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of bounded size, or of one text."""
+    size = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(size // _BYTES_AT_ONCE)) + 1).tolist(), len(size)]
+    return (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]) if end > start)
 
 
 @cache
@@ -105,30 +140,29 @@ def _ids(tokenizer_file: str) -> _Ids:
 
 def _write(folder: str, tokenizer_file: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = _ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder = _ids(tokenizer_file)
         system, root = _open(folder)
         system.create_dir(root, recursive=True)
         name, first = f"{uuid.uuid4().hex}.pfor", None
-        starts, docs, sizes, at, rest = [], [], [], 0, b""
+        starts, docs, sizes, at, rest = [], [], [], 0, np.empty(0, np.uint32)
         with system.open_output_stream(f"{root}/{name}") as out:
 
-            def blocks(data: bytes, last: bool = False) -> bytes:
+            def write_blocks(ids: np.ndarray) -> None:
                 nonlocal at
-                ids = np.frombuffer(data, "<u4")
-                for i in range(0, len(ids) if last else len(ids) - len(ids) % BLOCK, BLOCK):
+                for i in range(0, len(ids), BLOCK):
                     starts.append(at)
                     at += out.write(pack_block(ids[i : i + BLOCK]))
-                return b"" if last else data[len(ids) // BLOCK * BLOCK * 4 :]
-
-            for part in (batch.slice(i, _AT_ONCE) for batch in batches for i in range(0, batch.num_rows, _AT_ONCE)):
-                texts = [x or b"" for x in part["text"].cast(pa.binary()).to_pylist()]
-                for doc_id, tie, ids in zip(part["doc_id"].to_pylist(), part["tie"].to_pylist(), words.of(texts)):
-                    first = first or (doc_id, tie)
-                    data = ids + end
-                    docs.append(_NO_ID if doc_id is None else doc_id)
-                    sizes.append(len(data) // 4)
-                    rest = blocks(rest + data)
-            blocks(rest, last=True)
+
+            for part in (x for batch in batches for x in _portions(batch)):
+                first = first or (part["doc_id"][0].as_py(), part["tie"][0].as_py())
+                ids, counts = encoder.of(part["text"])
+                docs += part["doc_id"].fill_null(_NO_ID).to_pylist()
+                sizes += (counts + 1).tolist()
+                ids = np.concatenate([rest, np.insert(ids, np.cumsum(counts), end_id)])
+                full = len(ids) - len(ids) % BLOCK
+                write_blocks(ids[:full])
+                rest = ids[full:]
+            write_blocks(rest)
             out.write(np.array(starts, "<u8").tobytes() + np.array(docs, "<i8").tobytes() + np.array(sizes, "<u8").tobytes() + struct.pack(_FOOTER, len(starts), len(docs), _MARK))
         if first:
             columns = [pa.array([x], kind) for x, kind in ((name, pa.string()), (first[0], pa.int64()), (first[1], pa.int64()), (sum(sizes), pa.int64()))]
