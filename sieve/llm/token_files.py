@@ -41,8 +41,8 @@ _HEAD, _HEAD_SIZE = "<IBHH", struct.calcsize("<IBHH")
 _FOOTER, _FOOTER_SIZE = "<QQ4s", struct.calcsize("<QQ4s")
 _MARK = b"PFOR"
 _NO_ID = -(2**63)
-_MOST_CACHED = 1_500_000
-_BYTES_AT_ONCE = 1 << 24
+_MOST_CACHED = 1_000_000
+_BYTES_AT_ONCE, _WORDS_AT_ONCE = 1 << 23, 10_000
 #: Words that the tokenizer's normalisation leaves as they are.
 _PLAIN = re.compile("[!-@[-~ß-öø-ÿ]+")
 #: Special tokens and accents of their own: such texts are left to the tokenizer.  All others are put in lower case
@@ -103,8 +103,9 @@ class _Ids:
         new = [w for w in words if w not in self.known]
         plain = [w for w in new if _PLAIN.fullmatch(w)]
         for tokenizer, part in ((self.plain, plain), (self.tokenizer, [w for w in new if not _PLAIN.fullmatch(w)])):
-            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
+            for some in (part[i : i + _WORDS_AT_ONCE] for i in range(0, len(part), _WORDS_AT_ONCE)):
+                for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                    self.known[word] = array("I", found.ids).tobytes()
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and how many each text has."""
