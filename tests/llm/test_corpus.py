@@ -412,3 +412,14 @@ def test_model_is_a_probability_ratio():
     counts = np.array([5, 3, 0, 1])
     backoff = np.array([0.4, 0.3, 0.2, 0.1])
     assert toxicity._smoothed(counts, np.zeros(4, int), backoff).sum() == pytest.approx(1)
+
+
+def test_words_have_the_ids_that_whole_texts_give_them():
+    import pyarrow as pa
+
+    # Made up for the test: case, accents, special tokens, control characters and white space of several kinds.
+    texts = ["", None, " \n", "A É <|endoftext|> <|ENDOFTEXT|> é Éx", "İstanbul ΣΑΣ ß ÷a× Ÿ", "Don't.'S 12,5 ½ [X]_^`{|}~", "a\x85b　c \x1cD\x1f x\x00Y", "K Å ﬁ", *map(chr, range(1, 0x250))]
+    encoder = token_files._Ids(tokenizer_file())
+    ids, counts = encoder.of(pa.array(texts, pa.string()))
+    expected = [x.ids for x in encoder.tokenizer.encode_batch([x or "" for x in texts], add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
