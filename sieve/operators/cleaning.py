@@ -20,6 +20,7 @@ from sieve.functions.dates import DEFAULT_AS_OF, parse_date
 from sieve.functions.numbers import clean_double, parse_amount
 from sieve.functions.phone import digits_only, national_phone
 from sieve.operators.metrics import one_row
+from sieve.operators.quantiles import exact_quantiles
 
 # Lower-case spellings read as true / false.
 TRUE_TOKENS = ["true", "yes", "y", "1", "t", "on", "active"]
@@ -88,9 +89,9 @@ def in_domain(c, domain: list[str]) -> Column:
 
 def with_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     """Attach exact medians (linear interpolation over non-null, non-NaN values) of ``columns``
-    as ``_median_<c>`` literals, read from one aggregation."""
-    stats = one_row(df.agg(*[F.percentile(clean_double(c), 0.5).alias(f"_median_{c}") for c in columns]))
-    return df.withColumns({f"_median_{c}": F.lit(stats[f"_median_{c}"]).cast("double") for c in columns})
+    as ``_median_<c>`` literals."""
+    medians = exact_quantiles(df, {c: clean_double(c) for c in columns}, [0.5])
+    return df.withColumns({f"_median_{c}": F.lit(q[0] if q else None).cast("double") for c, q in medians.items()})
 
 
 def fill_with_median(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -102,10 +103,20 @@ def fill_with_median(df: DataFrame, columns: list[str]) -> DataFrame:
     return out.drop(*[f"_median_{c}" for c in columns])
 
 
+def fill_missing(df: DataFrame, means: list[str], constants: dict[str, object], keys: list[str]) -> DataFrame:
+    """Missing values (null, NaN) filled by each column's own strategy: the mean of its finite
+    values, or a constant.  Business ``keys`` are never filled but flagged as ``is_missing_<c>``."""
+    finite = {c: F.when(F.abs(clean_double(c)) < float("inf"), F.col(c)) for c in means}
+    found = one_row(df.agg(*[F.avg(x).alias(c) for c, x in finite.items()])) if means else {}
+    types = dict(df.dtypes)
+    present = lambda c: clean_double(c) if types[c] in ("double", "float") else F.col(c)
+    filled = {c: F.coalesce(present(c), F.lit(v).cast(types[c])) for c, v in {**found, **constants}.items()}
+    return df.withColumns({**filled, **{f"is_missing_{c}": present(c).isNull() for c in keys}})
+
+
 def with_iqr_bounds(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     """Attach ``_lo``, ``_hi`` (q1 - k·iqr, q3 + k·iqr) and ``_median`` of a numeric column."""
-    x = clean_double(column)
-    q = one_row(df.agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")))["_q"]
+    q = exact_quantiles(df, {column: clean_double(column)}, [0.25, 0.5, 0.75])[column]
     lo, hi, median = (None, None, None) if q is None else (q[0] - k * (q[2] - q[0]), q[2] + k * (q[2] - q[0]), q[1])
     return df.withColumns({name: F.lit(v).cast("double") for name, v in [("_lo", lo), ("_hi", hi), ("_median", median)]})
 

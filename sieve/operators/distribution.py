@@ -14,6 +14,7 @@ from sieve.functions import text as tx
 from sieve.functions.dates import as_timestamp
 from sieve.operators.metrics import dtypes, numeric_columns, one_row, per_column, string_columns, union_all
 from sieve.operators.profile import numeric_value, value_frequencies
+from sieve.operators.quantiles import exact_quantiles
 
 # Lower-case spellings read as a boolean in a text column.
 BOOLEAN_SPELLINGS = ["true", "false", "yes", "no", "y", "n", "1", "0", "t", "f", "on", "off", "active", "inactive"]
@@ -32,13 +33,11 @@ def iqr_outlier_rows(df: DataFrame, dataset: str, values: dict[str, Column], row
     statistics between passes are scalars."""
     names = list(values)
     base = df.select(row_key.cast("string").alias("row_key"), *[values[c].alias(f"x{i}") for i, c in enumerate(names)])
-    stats = one_row(base.agg(
-        *[F.count(f"x{i}").alias(f"n{i}") for i in range(len(names))],
-        *[F.percentile(F.col(f"x{i}"), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}") for i in range(len(names))],
-    ))
+    stats = one_row(base.agg(*[F.count(f"x{i}").alias(f"n{i}") for i in range(len(names))]))
+    quartiles = exact_quantiles(base, {f"x{i}": F.col(f"x{i}") for i in range(len(names))}, [0.25, 0.75])
     outside = {}
     for i in range(len(names)):
-        q = stats[f"q{i}"]
+        q = quartiles[f"x{i}"]
         if q is None or stats[f"n{i}"] < min_n or q[1] - q[0] <= 0:
             continue
         lo, hi = q[0] - k * (q[1] - q[0]), q[1] + k * (q[1] - q[0])

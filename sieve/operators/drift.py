@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PROFILE = "struct<null_share:double,types:array<string>,numbers:bigint,mean:double,std:double>"
+
 
 def daily_profile(df: DataFrame, day: Column, columns: list[str], mean_columns: list[str]) -> DataFrame:
     """(batch_date, column_name, rows, nulls, distinct, mean) per load day and column."""
@@ -81,6 +83,65 @@ def drift_scores(flags: DataFrame, high_row_change: float = 0.30) -> DataFrame:
     )
 
 
+def _json_type(value: Column) -> Column:
+    """JSON type of a variant; null for a JSON null."""
+    schema = F.schema_of_variant(value)
+    named = [("STRING", "string"), ("BOOLEAN", "boolean"), ("ARRAY", "array"), ("OBJECT", "object")]
+    kind = F.when(schema == "VOID", F.lit(None))
+    for prefix, name in named:
+        kind = kind.when(schema.startswith(prefix), name)
+    return F.when(schema.isNotNull(), kind.otherwise("number"))
+
+
+def json_field_profile(feed: DataFrame, period: Column, payload: Column) -> DataFrame:
+    """(period, previous, next, field, null_share, types, numbers, mean, std) of the JSON objects
+    in a feed.  Objects inside them are replaced by their own fields, one level deep."""
+    parsed = feed.select(period.alias("period"), F.try_parse_json(payload).try_cast("map<string,variant>").alias("fields")).where("fields is not null")
+    by_period = Window.orderBy("period")  # one row for each period
+    periods = parsed.groupBy("period").agg(F.count(F.lit(1)).alias("payloads")).select(
+        "*", F.lag("period").over(by_period).alias("previous"), F.lead("period").over(by_period).alias("next")
+    )
+    inner = F.when(_json_type(F.col("value")) == "object", F.col("value").try_cast("map<string,variant>"))
+    top = parsed.select("period", F.explode("fields").alias("field", "value")).withColumn("inner", inner)
+    own = F.transform(F.map_entries("inner"), lambda e: F.struct(F.concat_ws(".", F.col("field"), e["key"]).alias("field"), e["value"].alias("value")))
+    fields = top.select("period", F.inline(F.coalesce(own, F.array(F.struct("field", "value")))))
+    typed = fields.select("period", "field", _json_type(F.col("value")).alias("type"), F.try_variant_get("value", "$", "double").alias("x"))
+    number = F.when(F.col("type") == "number", F.col("x"))
+    stats = typed.groupBy("period", "field").agg(
+        F.count("type").alias("filled"), F.array_sort(F.collect_set("type")).alias("types"),
+        F.count(number).alias("numbers"), F.avg(number).alias("mean"), F.stddev_samp(number).alias("std"),
+    )
+    return stats.join(periods, "period").withColumn("null_share", 1 - F.col("filled") / F.col("payloads")).drop("filled", "payloads")
+
+
+def json_field_drift(profile: DataFrame, null_change: float = 0.08, mean_change: float = 0.20, std_change: float = 0.25, min_numbers: int = 3) -> DataFrame:
+    """Each period of a ``json_field_profile`` against the one before, per field: fields added or
+    removed, and changed types, null shares, means and deviations, with a severity."""
+    found = F.struct("null_share", "types", "numbers", "mean", "std")
+    sides = F.array(
+        F.when(F.col("previous").isNotNull(), F.struct(F.col("period").alias("period"), found.alias("now"), F.lit(None).cast(_PROFILE).alias("before"))),
+        F.when(F.col("next").isNotNull(), F.struct(F.col("next").alias("period"), F.lit(None).cast(_PROFILE).alias("now"), found.alias("before"))),
+    )
+    paired = profile.select("field", F.inline(F.array_compact(sides))).groupBy("period", "field").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+
+    def moved(metric: str, limit: float) -> Column:
+        old, new = F.col(f"before.{metric}"), F.col(f"now.{metric}")
+        enough = (F.col("before.numbers") >= min_numbers) & (F.col("now.numbers") >= min_numbers)
+        return enough & (F.abs(old) > 0.00001) & (F.abs(new - old) > limit * F.abs(old))
+
+    both_filled = (F.size("before.types") > 0) & (F.size("now.types") > 0)
+    flags = {
+        "type_drift": both_filled & (F.col("before.types") != F.col("now.types")),
+        "null_drift": F.abs(F.col("now.null_share") - F.col("before.null_share")) > null_change,
+        "mean_drift": moved("mean", mean_change),
+        "std_drift": moved("std", std_change),
+    }
+    schema_drift = F.when(F.col("before").isNull(), "added").when(F.col("now").isNull(), "removed")
+    flagged = paired.select("period", "field", schema_drift.alias("schema_drift"), *[F.coalesce(f, F.lit(False)).alias(c) for c, f in flags.items()])
+    severity = F.when(F.col("schema_drift").isNotNull(), "high").when(F.col("type_drift") | F.col("null_drift") | F.col("mean_drift"), "medium")
+    return flagged.withColumn("severity", severity.when(F.col("std_drift"), "low").otherwise("none"))
+
+
 def version_diff(a: DataFrame, b: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """(key, change, changed_fields) for rows removed (A only), added (B only) or changed
     (some field differs, null-safe) between two versions of a keyed table."""

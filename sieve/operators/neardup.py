@@ -6,15 +6,12 @@ Similarity of two texts: split on white space, sort the tokens, join with one sp
 All-pairs comparison is quadratic, so candidates come from MinHash locality-sensitive
 hashing computed with native expressions:
 
-1. distinct texts are shingled into character 3-grams within tokens; shingles present in
-   more than ``max_shingle_share`` of the texts (and in more than ``min_common_texts``) are
-   dropped, since they would put huge numbers of unrelated texts into one bucket — at most
-   ``avg shingles / share`` such shingles exist, so that set has a fixed bound and is
-   broadcast.  Near copies within one very large group of copies lose the shingles they
-   share, so for them recall rests on their distinct shingles (identical copies are always
-   found through the text join below);
-2. ``bands`` x ``rows_per_band`` seeded minimum hashes give one signature per band; texts
-   sharing a band signature become candidate pairs;
+1. distinct texts are shingled into character 3-grams within tokens; each shingle weighs the
+   more the fewer texts have it, so that shingles of very many texts seldom decide a bucket
+   and none has to be dropped.  Frequencies are counted in a fixed number of hash cells, which
+   bounds what is broadcast;
+2. ``bands`` x ``rows_per_band`` seeded, weighted minimum hashes give one signature per band;
+   texts sharing a band signature become candidate pairs;
 3. candidates are filtered by length and by Spark's thresholded Levenshtein distance (a
    lower bound of the insert/delete distance), then verified exactly with a bit-parallel LCS
    inside an Arrow-batched pandas UDF.
@@ -34,6 +31,9 @@ from pyspark.sql.functions import pandas_udf
 
 from sieve.functions.text import WS, strip
 
+# Hash cells in which shingle frequencies are counted.
+SHINGLE_CELLS = 65_536
+
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence (bit-parallel, one pass over ``b``)."""
@@ -84,7 +84,7 @@ def token_sorted(text: Column) -> Column:
 
 
 def near_duplicate_pairs(rows: DataFrame, id_col: str, text: Column, threshold: float = 0.92, bands: int = 24,
-                         rows_per_band: int = 3, max_shingle_share: float = 0.01, min_common_texts: int = 1000) -> DataFrame:
+                         rows_per_band: int = 3) -> DataFrame:
     """Pairs (id_a < id_b) of row ids whose token-sorted texts have similarity >= ``threshold``,
     with the highest similarity per id pair."""
     texts = rows.select(F.col(id_col).alias("id"), token_sorted(text).alias("s")).where("id is not null").distinct()
@@ -96,14 +96,18 @@ def near_duplicate_pairs(rows: DataFrame, id_col: str, text: Column, threshold:
     shingles = tokens.select(
         "tid", F.explode(F.expr("transform(sequence(1, greatest(length(w) - 2, 1)), i -> substr(w, i, 3))")).alias("g")
     ).distinct()
-    n_texts = distinct.count()
-    common_limit = max(max_shingle_share * n_texts, min_common_texts)
-    common = shingles.groupBy("g").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > common_limit)
-    informative = shingles.join(F.broadcast(common.select("g")), "g", "left_anti")
+    celled = shingles.withColumn("cell", F.pmod(F.xxhash64("g"), F.lit(SHINGLE_CELLS)))
+    frequency = celled.groupBy("cell").agg(F.count(F.lit(1)).alias("df"))  # at most SHINGLE_CELLS rows
+    weighted = celled.join(F.broadcast(frequency), "cell").withColumn("weight", F.log1p(F.lit(distinct.count()) / F.col("df")))
 
     seeds = bands * rows_per_band
-    hashed = informative.select("tid", F.array(*[F.xxhash64("g", F.lit(k)) for k in range(seeds)]).alias("h"))
-    mins = hashed.groupBy("tid").agg(*[F.min(F.col("h")[k]).alias(f"m{k}") for k in range(seeds)])
+
+    def arrival(k: int) -> Column:
+        """Exponential waiting time: the heavier a shingle, the likelier it comes first."""
+        draw = (F.shiftrightunsigned(F.xxhash64("g", F.lit(k)), 11) + 0.5) / float(2**53)
+        return -F.log(draw) / F.col("weight")
+
+    mins = weighted.groupBy("tid").agg(*[F.min(arrival(k)).alias(f"m{k}") for k in range(seeds)])
     signatures = mins.select("tid", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"m{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("sig"))
         for b in range(bands)

@@ -22,6 +22,7 @@ from sieve.operators.metrics import (
     stack_values,
     string_columns,
 )
+from sieve.operators.quantiles import exact_quantiles
 from sieve.sources.landing import spark_type_name
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType)
@@ -85,12 +86,14 @@ def numeric_profile(df: DataFrame, dataset: str, columns: list[str] | None = Non
         F.min(x).alias("min"),
         F.max(x).alias("max"),
         F.avg(x).alias("mean"),
-        F.percentile(x, F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95))).alias("q"),
         F.stddev_samp(x).alias("std"),
         F.skewness(x).alias("g1"),
         F.kurtosis(x).alias("kurtosis"),
         F.count_if(x == 0).alias("zeros"),
     )
+    quantiles = exact_quantiles(df, {c: numeric_value(c, types[c]) for c in columns}, [0.05, 0.5, 0.95])
+    by_column = F.create_map(*[v for c, q in quantiles.items() for v in (F.lit(c), F.array(*map(F.lit, q or [None] * 3)).cast("array<double>"))])
+    out = out.withColumn("q", F.element_at(by_column, F.col("column_name")))
     n = F.col("n")
     return out.select(
         F.lit(dataset).alias("dataset"),

@@ -47,6 +47,13 @@ def median_filled_prices(spark: SparkSession, base: str) -> DataFrame:
     return filled.select("line_id", "unit_price", "discount_pct", "is_missing_unit_price", "is_missing_discount_pct")
 
 
+def filled_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines with missing prices set to the mean, discounts to 0 and notes to empty text;
+    missing order ids and skus are flagged."""
+    lines = read_table(spark, base, "order_lines").select("line_id", "order_id", "sku", "unit_price", "discount_pct", "note")
+    return cleaning.fill_missing(lines, means=["unit_price"], constants={"discount_pct": 0.0, "note": ""}, keys=["order_id", "sku"])
+
+
 def contact_sentinels_to_null(spark: SparkSession, base: str) -> DataFrame:
     """Contact age and credit limit with sentinel codes replaced by null."""
     c = read_table(spark, base, "contacts")

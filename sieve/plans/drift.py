@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sieve.operators import drift
 from sieve.session import run_dir
 from sieve.sources.landing import read_table
-from sieve.sources.sinks import append_table
+from sieve.sources.sinks import append_table, write_and_read
 
 ORDER_MEAN_COLUMNS = ["discount_amount", "refund_amount"]
 
@@ -30,6 +30,17 @@ def order_header_drift_scores(spark: SparkSession, base: str) -> DataFrame:
     return drift.drift_scores(drift.day_over_day(profile))
 
 
+def event_feed_drift(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Each month's event feed against the month before, per payload field; drift of high and
+    medium severity is appended to the issues table."""
+    out_dir = out_dir or run_dir(spark, "event_feed_drift")
+    events = read_table(spark, base, "landing_events")
+    profile = drift.json_field_profile(events, F.to_date(F.date_trunc("month", "received_at")), F.col("payload"))
+    found = write_and_read(drift.json_field_drift(profile).withColumnRenamed("period", "load_month"), f"{out_dir}/field_drift")
+    append_table(found.where(F.col("severity").isin("high", "medium")), f"{out_dir}/issues")
+    return found
+
+
 def contact_profile_snapshots(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Append one profile fingerprint per load day of contacts to the snapshot table and read
     back the latest snapshot of each column."""
