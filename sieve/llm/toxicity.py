@@ -154,4 +154,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic) of the documents with a label in the training folds; a document with
     several labels counts as toxic if one says so."""
     known = labels.where(in_training_folds() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.where(in_training_folds()).select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    # Labels grow with the corpus, so they are not broadcast at any size.
+    return docs.where(in_training_folds()).select("doc_id", "text").join(known.hint("merge"), "doc_id").select("text", "toxic")
