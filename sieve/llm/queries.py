@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from sieve.llm import exact_copies, licenses, mixing, near_copies, outliers, passages, pieces, shards, token_files, toxicity
 from sieve.llm.text import filled
+from sieve.llm.toxicity import TOXIC_FROM
 from sieve.session import cut_lineage
 
-TOXIC_FROM = 0.3
 SHARDS = 24
 
 

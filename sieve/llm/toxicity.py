@@ -10,6 +10,11 @@ which a small share of words comes from the toxic model and the rest from the or
 difference of the two log-likelihoods is normalised by the square root of the number of words,
 as the noise of a sum grows, and turned into a score between 0 and 1.
 
+How much evidence a toxic text gives depends on the language and on how many labels there are.  So
+the limit is set by labelled texts that the model has not seen: each of three parts of them is
+judged by a model of the other two, and the score ``TOXIC_FROM`` is laid where precision and recall
+(F1) of all three together are best.
+
 Letters are folded into 31 symbols and a word end, so a model has at most 32^5 entries however
 large the corpus is.  All labelled texts are counted.  Null and empty texts get the score of no
 evidence; without labels of both classes every text gets it.
@@ -20,6 +25,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,16 +33,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sieve.session import cut_lineage
+
+#: Texts with at least this score count as toxic.
+TOXIC_FROM = 0.3
 ORDER = 5
 _SYMBOLS = 32
 _DISCOUNT = 0.75
 _TOXIC_SHARE = 0.005
-#: Evidence at which a text is as likely toxic as not, and how sharply the score turns there.
-_EVEN, _SLOPE = 0.4, 6.0
+#: How sharply the score turns with the evidence, and the evidence from which a text counts as
+#: toxic where no labels tell.
+_SLOPE, _DEFAULT_CUT = 6.0, 0.25
+_PARTS = 3
+_COUNTS = [f"{label}_{part}" for part in range(_PARTS) for label in ("ordinary", "toxic")]
+#: Evidence is counted in steps of this size, up to a highest one.
+_STEP, _LAST_STEP = 0.001, 100_000
 _WORD = re.compile(r"[^\W\d_]+")
 _MOST_CACHED = 1_000_000
 
 
+class Model(NamedTuple):
+    """Log ratios by sequence, and the evidence from which a text counts as toxic."""
+
+    ratios: dict[int, float]
+    cut: float = _DEFAULT_CUT
+
+
 class _Fold(dict):
     """Symbol of a character: 1 to 26 for a to z, 27 to 31 for all others, 0 for a word end."""
 
@@ -58,25 +80,26 @@ def word_grams(word: str) -> list[int]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts (gram, ordinary, toxic) of the rows (text, toxic) of a task, in several parts."""
+    """Counts of each gram by part and label, from the rows (text, toxic, part) of a task, in
+    several lots."""
 
-    def part(words: list[Counter]) -> pa.RecordBatch:
+    def lot(words: list[Counter]) -> pa.RecordBatch:
         counts: dict[int, list[int]] = {}
-        for label, counted in enumerate(words):
+        for column, counted in enumerate(words):
             for word, n in counted.items():
                 for gram in word_grams(word):
-                    counts.setdefault(gram, [0, 0])[label] += n
-        columns = [list(counts), *([c[i] for c in counts.values()] for i in (0, 1))]
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["gram", "ordinary", "toxic"])
+                    counts.setdefault(gram, [0] * len(words))[column] += n
+        columns = [list(counts), *([c[i] for c in counts.values()] for i in range(len(words)))]
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["gram", *_COUNTS])
 
-    words = [Counter(), Counter()]
+    words = [Counter() for _ in _COUNTS]
     for batch in batches:
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words[toxic].update(_WORD.findall((text or "").lower()))
-        if len(words[0]) + len(words[1]) > _MOST_CACHED:
-            yield part(words)
-            words = [Counter(), Counter()]
-    yield part(words)
+        for text, toxic, part in zip(*(batch[x].to_pylist() for x in ("text", "toxic", "part"))):
+            words[2 * part + toxic].update(_WORD.findall((text or "").lower()))
+        if sum(map(len, words)) > _MOST_CACHED:
+            yield lot(words)
+            words = [Counter() for _ in _COUNTS]
+    yield lot(words)
 
 
 def _smoothed(counts: np.ndarray, history: np.ndarray, backoff: np.ndarray) -> np.ndarray:
@@ -101,15 +124,60 @@ def log_ratios(grams: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np
     return np.log(_smoothed(toxic, history, backoff) / _smoothed(ordinary, history, backoff))
 
 
-def train(labelled: DataFrame) -> dict[int, float]:
-    """The model from rows (text, toxic), where toxic is 0 or 1: log ratios by sequence."""
-    counts = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    counts = counts.mapInArrow(_count, "gram long, ordinary long, toxic long").groupBy("gram")
-    found = counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas().sort_values("gram")  # at most 32^5 rows
-    if not found.ordinary.sum() or not found.toxic.sum():
+def _ratios(grams: np.ndarray, counts: np.ndarray) -> dict[int, float]:
+    """Log ratios by sequence from counts (ordinary, toxic); none if a class has no texts."""
+    if not counts.sum(axis=0).all():
         return {}
-    grams = found.gram.to_numpy()
-    return dict(zip(grams.tolist(), log_ratios(grams, found.ordinary.to_numpy(), found.toxic.to_numpy()).tolist()))
+    seen = counts.any(axis=1)
+    return dict(zip(grams[seen].tolist(), log_ratios(grams[seen], *counts[seen].T).tolist()))
+
+
+def train(labelled: DataFrame) -> Model:
+    """The model from rows (text, toxic), where toxic is 0 or 1.  Equal texts are in one part."""
+    part = F.crc32(F.coalesce("text", F.lit("")).cast("binary")) % _PARTS
+    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), part.cast("int").alias("part")).where("toxic in (0, 1)")
+    rows = cut_lineage(rows, "labelled_texts")
+    counts = rows.mapInArrow(_count, ", ".join(f"{x} long" for x in ["gram", *_COUNTS])).groupBy("gram")
+    found = counts.agg(*(F.sum(x).alias(x) for x in _COUNTS)).toPandas().sort_values("gram")  # at most 32^5 rows
+    grams, by_part = found.gram.to_numpy(), found[_COUNTS].to_numpy(np.int64).reshape(-1, _PARTS, 2)
+    total = by_part.sum(axis=1)
+    ratios = _ratios(grams, total)
+    if not ratios:
+        return Model({})
+    return Model(ratios, best_cut(_unseen_evidence(rows, [_ratios(grams, total - by_part[:, i]) for i in range(_PARTS)])))
+
+
+def _unseen_evidence(rows: DataFrame, others: list[dict[int, float]]) -> pd.DataFrame:
+    """Number of ordinary and toxic texts by step of evidence, each judged by the model of the
+    parts that it is not in."""
+    shared = rows.sparkSession.sparkContext.broadcast(others)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        evidence, found = [_WordEvidence(x) for x in shared.value], Counter()
+        for batch in batches:
+            for text, toxic, part in zip(*(batch[x].to_pylist() for x in ("text", "toxic", "part"))):
+                found[min(max(int(text_evidence(text, evidence[part]) / _STEP), 0), _LAST_STEP), toxic] += 1
+            if sum(map(len, evidence)) > _MOST_CACHED:
+                for known in evidence:
+                    known.clear()
+        columns = [[k[0] for k in found], [n * (1 - k[1]) for k, n in found.items()], [n * k[1] for k, n in found.items()]]
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["step", "ordinary", "toxic"])
+
+    tallied = rows.mapInArrow(tally, "step long, ordinary long, toxic long").groupBy("step")
+    return tallied.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()  # a row for each step at most
+
+
+def best_cut(steps: pd.DataFrame) -> float:
+    """The evidence that parts toxic from ordinary texts with the highest F1, halfway between the
+    texts on its two sides.  It is above zero, where texts without any evidence are."""
+    steps = steps.sort_values("step", ascending=False)
+    step, toxic = steps.step.to_numpy(), steps.toxic.to_numpy()
+    f1 = np.where(step > 0, 2 * toxic.cumsum() / ((steps.ordinary + steps.toxic).to_numpy().cumsum() + toxic.sum()), 0)
+    if not f1.any():
+        return _DEFAULT_CUT
+    best = int(f1.argmax())
+    below = step[best + 1] + 1 if best + 1 < len(step) else 0
+    return float(step[best] + below) / 2 * _STEP
 
 
 class _WordEvidence(dict):
@@ -124,21 +192,27 @@ class _WordEvidence(dict):
         return evidence
 
 
-def text_score(text: str | None, evidence: dict[str, float]) -> float:
+def text_evidence(text: str | None, evidence: dict[str, float]) -> float:
     words = _WORD.findall((text or "").lower())
-    normalised = sum(map(evidence.__getitem__, words)) / max(len(words), 1) ** 0.5
-    return float(1 / (1 + np.exp(np.clip(_SLOPE * (_EVEN - normalised), -500, 500))))
+    return sum(map(evidence.__getitem__, words)) / max(len(words), 1) ** 0.5
+
+
+def score_of(evidence: float, cut: float) -> float:
+    """A score between 0 and 1 that reaches ``TOXIC_FROM`` at the cut."""
+    odds = TOXIC_FROM / (1 - TOXIC_FROM) * np.exp(np.clip(_SLOPE * (evidence - cut), -500, 500))
+    return float(odds / (1 + odds))
 
 
-def with_toxicity(docs: DataFrame, model: dict[int, float], text_col: str = "text", name: str = "score") -> DataFrame:
+def with_toxicity(docs: DataFrame, model: Model, text_col: str = "text", name: str = "score") -> DataFrame:
     """``docs`` with the score of each text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        evidence = _WordEvidence(shared.value)
+        ratios, cut = shared.value
+        evidence = _WordEvidence(ratios)
         for texts in batches:
-            yield pd.Series([text_score(x, evidence) for x in texts], dtype="float64")
+            yield pd.Series([score_of(text_evidence(x, evidence), cut) for x in texts], dtype="float64")
             if len(evidence) > _MOST_CACHED:
                 evidence.clear()
 

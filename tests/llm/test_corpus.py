@@ -407,6 +407,17 @@ def test_toxicity_of_unseen_texts(spark):
         assert 0 <= r["score"] <= 1 and (r["score"] >= 0.3) == (r["doc_id"] % 7 == 0 and r["doc_id"] < 900 and "zorgf" in r["text"])
 
 
+def test_toxic_texts_are_found_in_each_language(spark, data_dir):
+    """Texts that the model has not seen, at the score from which documents count as toxic."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{x}.parquet") for x in ("documents", "labels"))
+    unseen = docs.where(~toxicity.in_training_folds()).join(labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    scored = toxicity.with_toxicity(unseen, toxicity.train(toxicity.labelled_texts(docs, labels))).select("lang", "toxic", "score").toPandas()
+    f1 = lambda x: 2 * ((x.score >= toxicity.TOXIC_FROM) & (x.toxic == 1)).sum() / ((x.score >= toxicity.TOXIC_FROM).sum() + x.toxic.sum())
+    assert f1(scored) > 0.9
+    by_language = {lang: f1(x) for lang, x in scored.groupby("lang")}
+    assert set(by_language) == {"en", "fr", "de", "es"} and min(by_language.values()) > 0.65, by_language
+
+
 def test_model_is_a_probability_ratio():
     """With one history, both classes' probabilities must add up to one."""
     counts = np.array([5, 3, 0, 1])
