@@ -390,6 +390,14 @@ def test_pieces_of_odd_characters():
         assert coder.encode(text) == ids and coder.decode(ids) == model.decode(ids), repr(text)
 
 
+def test_near_copies_with_one_id_for_several_texts(spark):
+    """Texts made up for the test: each unrelated text stays, whatever its id."""
+    a, b, c = (" ".join(f"{x}{i * i}" for i in range(60)) for x in ("red", "green", "blue"))
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, b), (2, c), (3, a), (None, c)], "doc_id long, text string")
+    kept = near_copies.drop_near_copies(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, a), (1, b), (2, c)])
+
+
 # Toxicity
 
 
