@@ -235,7 +235,8 @@ def name_format(df: DataFrame, dataset: str, column: str = "full_name", min_valu
 
 
 def mixed_numeric_text(df: DataFrame, dataset: str, low: float = 0.2, high: float = 0.8) -> DataFrame:
-    """String columns whose numeric share lies strictly between ``low`` and ``high``."""
+    """String columns whose numeric share lies strictly between ``low`` and ``high``; ``rows``
+    counts the values that are no numbers."""
 
     def metrics(value):
         v = tx.strip(value)
@@ -244,7 +245,7 @@ def mixed_numeric_text(df: DataFrame, dataset: str, low: float = 0.2, high: floa
 
     out = per_value(df, string_columns(df), metrics, {"n": "bigint", "num": "bigint"}, dataset)
     rate = F.try_divide(F.col("num"), F.col("n"))
-    return out.where((rate > low) & (rate < high)).select("dataset", "column_name", rate.alias("parse_rate"))
+    return out.where((rate > low) & (rate < high)).select("dataset", "column_name", rate.alias("parse_rate"), (F.col("n") - F.col("num")).alias("rows"))
 
 
 def mixed_date_formats(df: DataFrame, dataset: str, columns: list[str], min_values: int = 10, tz_share: float = 0.05) -> DataFrame:

@@ -186,7 +186,7 @@ def ambiguous_booleans(df: DataFrame, dataset: str, min_variants: int = 3, min_c
 
 
 def systematic_placeholders(df: DataFrame, dataset: str, min_values: int = 20, top: int = 5, min_share: float = 0.05) -> DataFrame:
-    """Frequent values (top five of a column) that look like placeholders."""
+    """Frequent values (top five of a column) that look like placeholders, with their ``rows``."""
     cols = string_columns(df)
     freq = value_frequencies(df, cols, include_null=False)
     # non-null rows per column come from an aggregate (one row per column, broadcast); the
@@ -200,7 +200,7 @@ def systematic_placeholders(df: DataFrame, dataset: str, min_values: int = 20, t
         looks = looks | F.lower("value").contains(frag)
     share = F.try_divide(F.col("count"), F.col("non_null"))
     return ranked.where((F.col("non_null") >= min_values) & (F.col("rn") <= top) & (share > min_share) & looks).select(
-        F.lit(dataset).alias("dataset"), "column_name", "value", share.alias("share")
+        F.lit(dataset).alias("dataset"), "column_name", "value", share.alias("share"), F.col("count").alias("rows")
     )
 
 

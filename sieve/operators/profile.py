@@ -239,7 +239,8 @@ def mode_and_extremes(df: DataFrame, dataset: str, wide_limit: int = 200) -> Dat
 
 
 def low_variance(df: DataFrame, dataset: str, min_rows: int = 50, max_distinct: int = 2, min_share: float = 0.98) -> DataFrame:
-    """Near-constant columns: at most ``max_distinct`` non-null values, one holding ``min_share``."""
+    """Near-constant columns: at most ``max_distinct`` non-null values, one holding ``min_share``;
+    ``rows`` counts the rows with that value."""
     freq = value_frequencies(df, df.columns, include_null=False)
     # per column: distinct values, non-null rows and the dominant value (most rows, then the
     # smaller text) — all aggregates, so a column with many values never sits in one task
@@ -255,6 +256,7 @@ def low_variance(df: DataFrame, dataset: str, min_rows: int = 50, max_distinct:
         "column_name",
         F.col("top.value").alias("dominant_value"),
         share.alias("share"),
+        (-F.col("top.neg")).alias("rows"),
     )
     return out if rows > min_rows else out.limit(0)
 

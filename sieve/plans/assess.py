@@ -46,7 +46,7 @@ def distribution_issues(spark: SparkSession, base: str) -> DataFrame:
         _issue(check_jobs.numeric_zscore_outliers(spark, base).where("outliers > 0"), F.col("dataset"), F.col("column_name"),
                lit("zscore_outliers"), "medium", F.col("outliers"), F.format_string("%d values beyond 4 standard deviations", F.col("outliers")), "auto"),
         _issue(every_table(profile.low_variance), F.col("dataset"), F.col("column_name"), lit("low_variance"), "low",
-               lit(0), F.format_string("dominant value '%s' holds %.3f", F.col("dominant_value"), F.col("share")), "manual"),
+               F.col("rows"), F.format_string("dominant value '%s' holds %.3f", F.col("dominant_value"), F.col("share")), "manual"),
         _issue(check_jobs.numeric_shape_anomalies(spark, base).where("precision_anomaly or round_anomaly or integer_as_float"),
                F.col("dataset"), F.col("column_name"), lit("numeric_shape"), "low", F.col("n"),
                F.format_string("integer share %.3f", F.col("int_share")), "manual"),
@@ -61,11 +61,11 @@ def distribution_issues(spark: SparkSession, base: str) -> DataFrame:
         _issue(check_jobs.contact_ambiguous_booleans(spark, base), lit("contacts"), F.col("column_name"), lit("ambiguous_boolean"), "low",
                F.size("variants"), F.concat(lit("spellings: "), F.array_join("variants", ", ")), "auto"),
         _issue(every_table(distribution.systematic_placeholders), F.col("dataset"), F.col("column_name"), lit("systematic_placeholder"), "medium",
-               lit(0), F.format_string("'%s' holds %.3f", F.col("value"), F.col("share")), "auto"),
+               F.col("rows"), F.format_string("'%s' holds %.3f", F.col("value"), F.col("share")), "auto"),
         _issue(check_jobs.landing_mixed_date_formats(spark, base).where("mixed_formats or tz_inconsistent"), F.col("dataset"), F.col("column_name"),
                lit("mixed_date_formats"), "medium", F.col("iso") + F.col("us") + F.col("eu"), lit("several date formats in one column"), "auto"),
         _issue(every_table(checks.mixed_numeric_text), F.col("dataset"), F.col("column_name"), lit("mixed_numeric_text"), "medium",
-               lit(0), F.format_string("numeric share %.3f", F.col("parse_rate")), "manual"),
+               F.col("rows"), F.format_string("numeric share %.3f", F.col("parse_rate")), "manual"),
         _issue(relationships.landing_orphans(spark, base).groupBy("relationship").agg(F.sum("rows").alias("rows")),
                F.split("relationship", r"\.")[0], F.split(F.split("relationship", r"\.")[1], " ")[0], lit("orphan_foreign_key"), "medium",
                F.col("rows"), F.col("relationship"), "auto"),

@@ -149,7 +149,7 @@ def name_format_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_mixed_numeric_text(spark: SparkSession, base: str) -> DataFrame:
     """String columns that mix numbers and text."""
-    return union_all([checks.mixed_numeric_text(read_table(spark, base, t), t) for t in TEXT_TABLES])
+    return union_all([checks.mixed_numeric_text(read_table(spark, base, t), t) for t in TEXT_TABLES]).drop("rows")
 
 
 def landing_mixed_date_formats(spark: SparkSession, base: str) -> DataFrame:
@@ -201,7 +201,7 @@ def contact_ambiguous_booleans(spark: SparkSession, base: str) -> DataFrame:
 
 def frequent_placeholders(spark: SparkSession, base: str) -> DataFrame:
     """Frequent values that look like placeholders."""
-    return union_all([distribution.systematic_placeholders(read_table(spark, base, t), t) for t in TEXT_TABLES])
+    return union_all([distribution.systematic_placeholders(read_table(spark, base, t), t) for t in TEXT_TABLES]).drop("rows")
 
 
 def contact_name_tokens(spark: SparkSession, base: str) -> DataFrame:

@@ -113,7 +113,7 @@ def landing_priority_samples(spark: SparkSession, base: str, k: int = 20) -> Dat
 
 def landing_low_variance(spark: SparkSession, base: str) -> DataFrame:
     """Near-constant columns of the assessed tables."""
-    return union_all([profile.low_variance(read_table(spark, base, t), t) for t in ASSESSED_TABLES])
+    return union_all([profile.low_variance(read_table(spark, base, t), t) for t in ASSESSED_TABLES]).drop("rows")
 
 
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:

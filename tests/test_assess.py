@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from sieve.operators import checks, distribution, profile
 from sieve.operators.scoring import table_issues
 from sieve.plans.assess import assess_landing_tables
 from sieve.plans.scoring import with_event_checks
@@ -34,8 +35,8 @@ def test_event_lines_are_checked(spark):
     payloads = [line("2025-01-10T08:00:00Z", "1,200.50"), line("2025-01-05T08:00:00Z", 7), line("2025-01-10T08:00:00Z", "invalid"),
                 line("soon", None), line("soon", None), '{"event": "order_cr', "", "[1]", None]
     feed = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "line_id long, payload string")
-    feed, checks = with_event_checks(feed.withColumn("received_at", F.lit("2025-01-10 09:00:00").cast("timestamp")))
-    counts, summary = table_issues(feed, "landing_events", checks)
+    feed, found = with_event_checks(feed.withColumn("received_at", F.lit("2025-01-10 09:00:00").cast("timestamp")))
+    counts, summary = table_issues(feed, "landing_events", found)
     assert {r["check"]: r["rows"] for r in counts.collect()} == {
         "empty_line": 1, "malformed": 3, "redelivered": 1, "non_numeric": 1, "unparseable": 2, "late": 1}
     assert summary.first()["rows"] == len(payloads)
@@ -49,3 +50,13 @@ def test_contact_changes_are_checked(spark, small, issues):
     orphans = (changes.contact_id.notna() & ~changes.contact_id.isin(known)).sum()
     found = issues[(issues.dataset == "contact_changes") & (issues.issue_type == "orphan")]
     assert found["count"].sum() == orphans
+
+
+def test_shares_come_with_their_rows(spark, issues):
+    shares = issues[issues.issue_type.isin(["low_variance", "systematic_placeholder", "mixed_numeric_text"])]
+    assert len(shares) and (shares["count"] > 0).all()
+    # Made up for the test: a column of numbers and words, and one with a frequent placeholder.
+    df = spark.createDataFrame([(str(i) if i % 5 < 3 else "few", "xxx" if i % 4 == 0 else f"x{i}", "same") for i in range(100)], "a string, b string, c string")
+    assert [(r["column_name"], r["rows"]) for r in checks.mixed_numeric_text(df, "t").collect()] == [("a", 40)]
+    assert [(r["column_name"], r["rows"]) for r in distribution.systematic_placeholders(df, "t").collect()] == [("b", 25)]
+    assert [(r["column_name"], r["rows"]) for r in profile.low_variance(df, "t").collect()] == [("c", 100)]
