@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm import exact_copies, licenses, mixing, near_copies, outliers, passages, pieces, shards, token_files, toxicity
+from sieve.llm import alignment, exact_copies, licenses, line_copies, mixing, near_copies, outliers, passages, pieces, shards, token_files, toxicity
 from sieve.llm.text import filled
 from sieve.llm.toxicity import TOXIC_FROM
 from sieve.session import cut_lineage
@@ -104,3 +104,16 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = near_copies.near_copy_groups(_documents(spark, folder))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligned = alignment.align_tokens(_documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    aligned = cut_lineage(aligned, "aligned_tokens")
+    return alignment.describe_alignment(aligned, alignment.linked_ids(aligned))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long lines that many documents share: counts and a digest."""
+    kept = line_copies.drop_common_lines(_documents(spark, folder))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
