@@ -9,8 +9,8 @@ linked in all texts tells which tokens stand for each other.
    and documents that are done leave the vector.  Long documents are spread over several places of
    the vector, so no text holds up the others.
 2. Linked ids are counted in each task, and the counts are added up.  Of two tokens that end
-   together, one ends in the whole other, so there are no more distinct pairs than characters in
-   the two vocabularies: the summed counts can be sent to every task.
+   together, one ends in the whole other.  So every pair that can occur has a number, which is below
+   the length of the two vocabularies in bytes, and a table of all counts can be sent to every task.
 
 Special tokens are read as plain text.  Null and empty texts have no tokens, nor have texts that
 either tokenizer changes, such as those holding the sign that stands for a space in pieces.  Texts
@@ -28,6 +28,7 @@ from functools import cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -40,10 +41,8 @@ _PROBE = "It's 12 o'clock,  naïve\n\n\tXÆ-12 <|x|>!  "
 #: White space of this length exhausts the stack of the fast encoder.
 _MUCH_SPACE = 100_000
 _SPACE_RUN = re.compile(r"\s{%d}" % _MUCH_SPACE)
-_BYTES_AT_ONCE = 1 << 22
-_TOKENS_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
 _STRETCH = 256
-_TOKENS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
 def _sums(values: np.ndarray) -> np.ndarray:
@@ -100,6 +99,26 @@ class TokenizerPair:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(x[1:-1], 16)]) if self.b.is_byte(i) else x.replace(SPACE, " ").encode() for i, x in enumerate(pieces)]
         self.a_lengths, self.b_lengths = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
+        self.b_is_byte = np.array([self.b.is_byte(i) for i in range(self.b.vocab_size())])
+        # A pair is numbered by its longer token and the length of the other one; a byte without a piece has length 0.
+        self.a_from = _sums(self.a_lengths + 1)
+        self.b_from = self.a_from[-1] + _sums(self.b_lengths)
+
+    def pair_numbers(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """A number for each pair of ids whose tokens end together."""
+        a_length, b_length = self.a_lengths[a], self.b_lengths[b]
+        return np.where(b_length <= a_length, self.a_from[a] + b_length * ~self.b_is_byte[b], self.b_from[b] + a_length).astype(np.int32)
+
+    def paired_b(self) -> np.ndarray:
+        """For each number of a pair its id of tokenizer b, or -1 where there is none."""
+        of = np.full(self.b_from[-1], -1)
+        pieces = {x: i for i, x in enumerate(self.b_bytes) if not self.b_is_byte[i]}
+        single = {x: i for i, x in enumerate(self.b_bytes) if self.b_is_byte[i]}
+        for token, start in zip(self.a_bytes, self.a_from.tolist()):
+            of[start] = single.get(token[-1:], -1)
+            of[start + 1 : start + 1 + len(token)] = [pieces.get(token[-n:], -1) for n in range(1, len(token) + 1)]
+        of[self.b_from[0] :] = np.repeat(np.arange(len(self.b_lengths)), self.b_lengths)
+        return of
 
     def encode_a(self, text: str) -> list[int]:
         if len(text) > _MUCH_SPACE and _SPACE_RUN.search(text):
@@ -116,13 +135,13 @@ class TokenizerPair:
         laid_out = lambda ids: (np.fromiter(chain.from_iterable(ids), np.int32), _sums(np.fromiter(map(len, ids), np.int64, len(ids))))
         return laid_out(a), laid_out(b)
 
-    def align(self, texts: list[str | None]) -> list[pa.Array]:
-        """Ids of both tokenizers, and how many tokens of each are in every group between two cuts."""
+    def align(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of both tokenizers and the number of tokens of each in every group between two
+        cuts: for all texts one after another, and where each text begins in them."""
         (a, a_starts), (b, b_starts) = self.encode(texts)
         a_cuts, b_cuts = common_ends(np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]), a_starts)
         groups = np.searchsorted(a_cuts, a_starts)
-        lists = ((a_starts, a), (b_starts, b), (groups, np.diff(a_cuts, prepend=-1)), (groups, np.diff(b_cuts, prepend=-1)))
-        return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32())) for starts, values in lists]
+        return [a, b, np.diff(a_cuts, prepend=-1), np.diff(b_cuts, prepend=-1)], [a_starts, b_starts, groups, groups]
 
 
 @cache
@@ -131,71 +150,48 @@ def _pair(byte_level_file: str, piece_file: str) -> TokenizerPair:
     return TokenizerPair(byte_level_file, piece_file)
 
 
-def _portions(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of bounded size, or of one row."""
-    edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1).tolist(), len(sizes)]
-    return (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]) if end > start)
+def _lists(starts: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): a_ids and b_ids, its tokens by both tokenizers, and
-    a_sizes and b_sizes, the number of tokens of each between one common end and the next.  The
-    text has a space before it."""
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _pair(byte_level_file, piece_file)
-        for batch in batches:
-            for part in _portions(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _BYTES_AT_ONCE):
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *pair.align(part["text"].to_pylist())], ["doc_id", *_TOKENS])
-
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(align, "doc_id long, " + ", ".join(f"{x} array<int>" for x in _TOKENS))
-
-
-def _aligned_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray], list[np.ndarray]]]:
-    """Ids of the rows, the flat values of their four lists, and where each row begins in them."""
+def _aligned(batches: Iterator[pa.RecordBatch], pair: TokenizerPair) -> Iterator[tuple[pa.Array, list[np.ndarray], list[np.ndarray]]]:
+    """Ids and alignment of the rows, in portions of bounded size or of one text."""
     for batch in batches:
-        for part in _portions(batch, pc.list_value_length(batch["a_ids"]).to_numpy(), _TOKENS_AT_ONCE):
-            lists = [part[x] for x in _TOKENS]
-            yield part["doc_id"], [x.flatten().to_numpy() for x in lists], [_sums(pc.list_value_length(x).to_numpy()) for x in lists]
+        size = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+        edges = [0, *(np.flatnonzero(np.diff(size // _BYTES_AT_ONCE)) + 1).tolist(), len(size)]
+        for part in (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]) if end > start):
+            yield part["doc_id"], *pair.align(part["text"].to_pylist())
 
 
-def _links(values: list[np.ndarray]) -> np.ndarray:
-    """The linked ids of each group, as one number."""
-    a, b, a_sizes, b_sizes = values
-    return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for _, values, _ in _aligned_portions(batches):
-        found, n = np.unique(_links(values), return_counts=True)
-        pairs, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(counts)], ["a_id", "b_id", "n"])
+def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): a_ids and b_ids, its tokens by both tokenizers, and
+    a_sizes and b_sizes, the number of tokens of each between one common end and the next.  The
+    text has a space before it."""
 
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, values, starts in _aligned(batches, _pair(byte_level_file, piece_file)):
+            yield pa.RecordBatch.from_arrays([doc_id, *map(_lists, starts, values)], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
-def linked_ids(aligned: DataFrame) -> DataFrame:
-    """How often two ids are linked: a_id, b_id, n and best, whether no other a_id is linked with
-    the b_id more often."""
-    pairs = aligned.select(*_TOKENS, F.lit(None).cast("long").alias("doc_id")).mapInArrow(_count, "a_id int, b_id int, n long").groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
-    most = pairs.groupBy("b_id").agg(F.max("n").alias("most"))
-    return pairs.join(most, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("most")).alias("best"))
+    return _rows(docs).mapInArrow(align, "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
 
 
 def group_digests(values: list[np.ndarray], starts: list[np.ndarray]) -> list[str]:
-    """A SHA-256 digest for each row of its groups, written as ids (``1,2|7;3|8,9``); empty for rows
+    """A SHA-256 digest for each text of its groups, written as ids (``1,2|7;3|8,9``); empty for texts
     without tokens."""
     a, b, a_sizes, b_sizes = values
     if not len(a):
         return [""] * (len(starts[0]) - 1)
     a_ends, b_ends = _sums(a_sizes), _sums(b_sizes)
     a_at, b_at = np.arange(len(a)) + np.repeat(b_ends[:-1], a_sizes), np.arange(len(b)) + np.repeat(a_ends[1:], b_sizes)
-    names = _written_ids(int(max(a.max(), b.max())).bit_length())
     order = np.empty(len(a) + len(b), np.int64)
     order[a_at], order[b_at] = 3 * a, 3 * b
     order[a_at[a_ends[1:] - 1]] += 1
     order[b_at[b_ends[1:] - 1]] += 2
-    written = names.take(pa.array(order))
+    written = _written_ids(int(max(a.max(), b.max())).bit_length()).take(pa.array(order))
     place = np.frombuffer(written.buffers()[1], np.int64)[starts[0] + starts[1]].tolist()
     text = memoryview(written.buffers()[2])
     return [hashlib.sha256(text[start : end - 1]).hexdigest() if end > start else "" for start, end in zip(place, place[1:])]
@@ -204,24 +200,47 @@ def group_digests(values: list[np.ndarray], starts: list[np.ndarray]) -> list[st
 @cache
 def _written_ids(bits: int) -> pa.Array:
     """All ids of so many bits, each followed by a comma, a bar and a semicolon."""
-    return pa.array([f"{i}{mark}" for i in range(1 << bits) for mark in ",|;"], pa.large_binary())
-
-
-def describe_alignment(aligned: DataFrame, linked: DataFrame) -> DataFrame:
-    """For each row of ``aligned``: n_a, n_b (tokens), n_groups, n_links, n_best (links whose ids are
-    linked most often of all with that b_id), count_sum (how often the ids of its links are linked
-    in all texts) and groups_sha256, a digest of the ids in all groups."""
-    known = linked.toPandas().sort_values(["a_id", "b_id"])  # no more rows than characters in the vocabularies
-    codes = known.a_id.to_numpy(np.int64) << 32 | known.b_id.to_numpy(np.int64)
-    shared = aligned.sparkSession.sparkContext.broadcast((codes, known.n.to_numpy(np.int64), known.best.to_numpy(bool)))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts, best = shared.value
-        for doc_id, values, starts in _aligned_portions(batches):
-            place = np.searchsorted(codes, _links(values))
-            n_a, n_b, n_groups = (np.diff(x) for x in starts[:3])
-            n_best, count_sum = (np.diff(_sums(x[place])[starts[2]]) for x in (best, counts))
-            columns = [doc_id, *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_groups, n_best, count_sum)), pa.array(group_digests(values, starts), pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return aligned.mapInArrow(describe, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    return pa.array((f"{i}{mark}" for i in range(1 << bits) for mark in ",|;"), pa.large_binary())
+
+
+def linked_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): n_a and n_b (tokens), links (numbers of the linked pairs
+    of ids, one for each group) and groups_sha256, a digest of the ids in all groups."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = _pair(byte_level_file, piece_file)
+        for doc_id, values, starts in _aligned(batches, pair):
+            a, b, a_sizes, b_sizes = values
+            links = pair.pair_numbers(a[np.cumsum(a_sizes) - 1], b[np.cumsum(b_sizes) - 1])
+            columns = [doc_id, pa.array(np.diff(starts[0])), pa.array(np.diff(starts[1])), _lists(starts[2], links), pa.array(group_digests(values, starts), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "links", "groups_sha256"])
+
+    return _rows(docs).mapInArrow(link, "doc_id long, n_a long, n_b long, links array<int>, groups_sha256 string")
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(0, np.int64)
+    for batch in batches:
+        found = np.bincount(batch["links"].flatten().to_numpy(), minlength=len(counts))
+        found[: len(counts)] += counts
+        counts = found
+    pairs = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int32()), pa.array(counts[pairs])], ["pair", "n"])
+
+
+def with_link_counts(linked: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
+    """``linked`` with n_links, count_sum (how often the ids of its links are linked in all texts) and
+    n_best (links whose ids are linked as often as any with that id of the second tokenizer)."""
+    of_b = _pair(byte_level_file, piece_file).paired_b()
+    counts, most = np.zeros(len(of_b), np.int64), np.zeros(of_b.max() + 1, np.int64)
+    found = linked.select("links").mapInArrow(_count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()  # a row for each pair at most
+    counts[found["pair"]] = found["n"]
+    np.maximum.at(most, of_b[found["pair"]], found["n"])
+    shared = linked.sparkSession.sparkContext.broadcast((counts, counts == most[of_b]))
+
+    @F.pandas_udf("n_links long, count_sum long, n_best long")
+    def count(links: pd.Series) -> pd.DataFrame:
+        counts, best = shared.value
+        return pd.DataFrame([(len(x), counts[x].sum(), best[x].sum()) for x in links], columns=["n_links", "count_sum", "n_best"])
+
+    return linked.withColumn("counted", count("links")).select(*linked.columns, "counted.*")

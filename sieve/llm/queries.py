@@ -108,9 +108,10 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
-    aligned = alignment.align_tokens(_documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
-    aligned = cut_lineage(aligned, "aligned_tokens")
-    return alignment.describe_alignment(aligned, alignment.linked_ids(aligned))
+    tokenizers = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    linked = cut_lineage(alignment.linked_tokens(_documents(spark, folder), *tokenizers), "linked_tokens")
+    counted = alignment.with_link_counts(linked, *tokenizers)
+    return counted.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

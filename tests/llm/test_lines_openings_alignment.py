@@ -171,9 +171,16 @@ def test_alignment_matches_a_plain_version(spark):
     texts += [None, "", " ", "  two  spaces ", "sign ▁ for a space", "<|endoftext|> and </s>", "same words", "same words", "unbelievable " * 3000]
     pair = alignment.TokenizerPair(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'x' a_ids").repartition(3)
-    aligned = alignment.align_tokens(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
-    found = alignment.describe_alignment(aligned, alignment.linked_ids(aligned))
-    assert sorted(map(tuple, found.collect())) == plain_alignment(texts, pair)
+    files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    found = alignment.with_link_counts(alignment.linked_tokens(docs, *files), *files)
+    columns = ["doc_id", "n_a", "n_b", "n_links", "n_links", "n_best", "count_sum", "groups_sha256"]
+    expected = plain_alignment(texts, pair)
+    assert sorted(map(tuple, found.select(*columns).collect())) == expected
+    for row in alignment.align_tokens(docs, *files).collect():
+        groups, a, b = [], iter(row.a_ids), iter(row.b_ids)
+        for n, m in zip(row.a_sizes, row.b_sizes):
+            groups.append(",".join(str(next(a)) for _ in range(n)) + "|" + ",".join(str(next(b)) for _ in range(m)))
+        assert expected[row.doc_id][-1] == (hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
 
 
 def test_long_runs_of_white_space_are_encoded(spark):
@@ -182,5 +189,6 @@ def test_long_runs_of_white_space_are_encoded(spark):
 
 
 def test_no_documents_give_no_alignment(spark):
-    aligned = alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
-    assert alignment.describe_alignment(aligned, alignment.linked_ids(aligned)).collect() == []
+    files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert alignment.with_link_counts(alignment.linked_tokens(empty, *files), *files).collect() == []
