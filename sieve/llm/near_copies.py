@@ -138,10 +138,10 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row of each group, with all its columns: the one with the smallest id, or, where no
     row of a group has an id, one with the fingerprint that names the group."""
     groups = cut_lineage(near_copy_groups(docs, id_col, text_col, shingle, radius), "near_copy_groups")
-    marked = docs.withColumn("_fingerprint", fingerprint(docs[text_col], shingle))
+    marked = docs.select(docs[id_col].alias("id"), fingerprint(docs[text_col], shingle).alias("fingerprint"), F.struct("*").alias("row"))
     # An id can stand for several texts, so a row is picked by its id and its fingerprint.
-    kept = groups.where(F.col(id_col) == F.col("component_id")).groupBy("root").agg(F.first(id_col).alias(id_col), F.min("fingerprint").alias("_fingerprint"))
-    named = marked.join(kept, [id_col, "_fingerprint"], "left_semi").dropDuplicates([id_col, "_fingerprint"]).drop("_fingerprint")
-    nameless = marked.where(F.col(id_col).isNull())
-    lone = groups.where("component_id is null").select(F.col("root").alias("_fingerprint")).distinct()
-    return named.unionByName(nameless.join(lone, "_fingerprint", "left_semi").dropDuplicates(["_fingerprint"]).drop("_fingerprint"))
+    kept = groups.where(F.col(id_col) == F.col("component_id")).groupBy("root").agg(F.first(id_col).alias("id"), F.min("fingerprint").alias("fingerprint"))
+    named = marked.join(kept, ["id", "fingerprint"], "left_semi").dropDuplicates(["id", "fingerprint"])
+    lone = groups.where("component_id is null").select(F.col("root").alias("fingerprint")).distinct()
+    nameless = marked.where("id is null").join(lone, "fingerprint", "left_semi").dropDuplicates(["fingerprint"])
+    return named.unionByName(nameless).select("row.*")

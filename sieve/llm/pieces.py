@@ -13,20 +13,47 @@ the text between two spaces is encoded once and remembered.  Runs of spaces have
 priority, which merge from the left.  Characters without a piece are encoded as bytes.  Models
 that normalise texts or hold other kinds of pieces are refused.
 
-Null and empty texts have no ids.  Decoding gives back the text.
+Null and empty texts have no ids.  Decoding gives back the text.  Texts of any length are encoded
+whole, repeated rows each time, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-_MOST_CACHED = 500_000
+#: Words that a process keeps in each of two halves, about 20 MB; the words not met again go first.
+_MOST_WORDS, _LONGEST_WORD = 100_000, 100
+_BYTES_AT_ONCE = 1 << 20
+
+
+class _State(dict):
+    """A state of the automaton: the longest end of the text read that begins a piece.  Gives the next
+    state for a character, worked out when first needed, and in ``pieces`` the length and id of all
+    pieces that end here, the longest first."""
+
+    __slots__ = ("coder", "text", "pieces")
+
+    def __init__(self, coder: PieceCoder, text: str) -> None:
+        self.coder, self.text = coder, text
+        ends = ((len(text) - i, coder.pieces.get(text[i:])) for i in range(len(text)))
+        self.pieces = tuple(x for x in ends if x[1] is not None)
+
+    def __missing__(self, character: str) -> _State:
+        text, states = self.text + character, self.coder.states
+        while text not in states:
+            text = text[1:]
+        if states[text] is None:
+            states[text] = _State(self.coder, text)
+        self[character] = found = states[text]
+        return found
 
 
 class PieceCoder:
@@ -47,14 +74,14 @@ class PieceCoder:
         self.pieces = {names[i]: i for i in plain if names[i] == SPACE or names[i].strip(SPACE)}
         if any(SPACE in name[1:] for name in self.pieces):
             raise ValueError("only models whose pieces begin with their one space can be used")
+        self.characters = frozenset(name for name in self.pieces if len(name) == 1)
         self.names, self.priority = names, {i: model.get_score(i) for i in plain}
-        self.automaton = ahocorasick.Automaton()
-        for name, i in self.pieces.items():
-            self.automaton.add_word(name, (len(name), i))
-        self.automaton.make_automaton()
+        self.states: dict[str, _State | None] = {name[:i]: None for name in self.pieces for i in range(len(name) + 1)}
+        self.start = self.states[""] = _State(self, "")
         self.edges: dict[int, tuple[list, list]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.fits: list[dict[int, bool]] = [{} for _ in ids]
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _edges(self, piece: int) -> tuple[list, list]:
         """The pieces at the left and right edge of a piece while it is merged, each with the
@@ -79,29 +106,36 @@ class PieceCoder:
         return self.priority.get(self.pieces.get(self.names[left] + self.names[right], -1), float("-inf"))
 
     def compatible(self, left: int, right: int) -> bool:
-        found = self.fits.get((left, right))
-        if found is None:
-            ends, begins, i, j, found = self._edges(left)[1], self._edges(right)[0], 0, 0, True
-            while found:
-                seam, (a, before), (b, after) = self._joined(ends[i][0], begins[j][0]), ends[i], begins[j]
-                if seam > before and seam >= after and seam > float("-inf"):  # of equal merges, the leftmost comes first
-                    found = False
-                elif before == after == float("-inf"):
-                    break
-                elif before >= after:
-                    i += 1
-                else:
-                    j += 1
-            self.fits[left, right] = found
-        return found
+        ends, begins, i, j = self._edges(left)[1], self._edges(right)[0], 0, 0
+        while True:
+            seam, (a, before), (b, after) = self._joined(ends[i][0], begins[j][0]), ends[i], begins[j]
+            if seam > before and seam >= after and seam > float("-inf"):  # of equal merges, the leftmost comes first
+                return False
+            if before == after == float("-inf"):
+                return True
+            if before >= after:
+                i += 1
+            else:
+                j += 1
 
     def _known_characters(self, text: str) -> list[int]:
         """Ids of a text all of whose characters have pieces."""
-        last = [0] * (len(text) + 1)
-        for end, (length, piece) in self.automaton.iter(text):
-            before = end + 1 - length
-            if not last[end + 1] and (not before or last[before] and self.compatible(last[before], piece)):
-                last[end + 1] = piece
+        last, fits, state, end = [0] * (len(text) + 1), self.fits, self.start, 0
+        for character in text:
+            state = state[character]
+            end += 1
+            for length, piece in state.pieces:
+                if length == end:
+                    last[end] = piece
+                    break
+                left = last[end - length]
+                if left:
+                    fit = fits[left].get(piece)
+                    if fit is None:
+                        fit = fits[left][piece] = self.compatible(left, piece)
+                    if fit:
+                        last[end] = piece
+                        break
         ids, at = [], len(text)
         while at:
             ids.append(last[at])
@@ -110,6 +144,8 @@ class PieceCoder:
 
     def _word(self, word: str) -> list[int]:
         """Ids of one space and the characters up to the next."""
+        if self.characters.issuperset(word):
+            return self._known_characters(word)
         ids, start = [], 0
         for i, c in enumerate(word):
             if c not in self.pieces:
@@ -126,33 +162,44 @@ class PieceCoder:
                 runs[-2:] = [runs[-2] + runs[-1]]
         return [self.runs[x] for x in runs]
 
-    def encode(self, text: str | None) -> list[int]:
+    def _of(self, word: str) -> bytes:
+        """Ids of a word with the space before it, kept for the next time."""
+        found = self.older.get(word) or _packed(self._word(SPACE + word))
+        if len(self.known) >= _MOST_WORDS:
+            self.known, self.older = {}, self.known
+        if len(word) <= _LONGEST_WORD:
+            self.known[word] = found
+        return found
+
+    def packed(self, text: str | None) -> bytes:
+        """Ids of a text, four bytes each."""
         if not text:
-            return []
-        ids: list[int] = []
-        spaces, alone = 0, self.runs[1]
+            return b""
+        ids: list[bytes] = []
+        spaces, alone = 0, _packed([self.runs[1]])
         for word in text.replace(SPACE, " ").split(" "):
             spaces += 1
             if word:
-                found = self.known.get(word)
-                if found is None:
-                    if len(self.known) > _MOST_CACHED:
-                        self.known.clear()
-                        self.fits.clear()
-                    found = self.known[word] = self._word(SPACE + word)
+                found = self.known.get(word) or self._of(word)
                 if spaces > 1:
-                    merged = found[0] != alone
-                    ids += self._spaces(spaces - merged)
-                    ids += found if merged else found[1:]
-                else:
-                    ids += found
+                    merged = not found.startswith(alone)
+                    ids.append(_packed(self._spaces(spaces - merged)))
+                    found = found if merged else found[4:]
+                ids.append(found)
                 spaces = 0
-        return ids + self._spaces(spaces)
+        return b"".join(ids) + _packed(self._spaces(spaces))
+
+    def encode(self, text: str | None) -> list[int]:
+        return array("i", self.packed(text)).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.decoded.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 @cache
 def _coder(model_file: str) -> PieceCoder:
     """One for all tasks that a Python process runs."""
@@ -165,10 +212,13 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):  # ids take several times the room of a text
-                part = batch.slice(start, 500)
-                ids = [coder.encode(x) for x in part["text"].to_pylist()]
-                columns = [part["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(map(coder.decode, ids), pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+            size = pc.binary_length(batch["text"]).fill_null(0).to_numpy().cumsum()
+            edges = [0, *(np.flatnonzero(np.diff(size // _BYTES_AT_ONCE)) + 1).tolist(), len(size)]
+            for part in (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]) if end > start):
+                ids = [coder.packed(x) for x in part["text"].to_pylist()]
+                decoded = pa.array((coder.decode(array("i", x)) for x in ids), pa.string())
+                ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, decoded], ["doc_id", "ids", "decoded"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(code, "doc_id long, ids array<int>, decoded string")

@@ -53,7 +53,8 @@ _MOST_CACHED = 1_000_000
 
 
 class Model(NamedTuple):
-    """Log ratios by sequence, and the evidence from which a text counts as toxic."""
+    """Log ratios by sequence and by the beginning of unseen ones, which is stored as its complement,
+    and the evidence from which a text counts as toxic."""
 
     ratios: dict[int, float]
     cut: float = _DEFAULT_CUT
@@ -124,12 +125,27 @@ def log_ratios(grams: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np
     return np.log(_smoothed(toxic, history, backoff) / _smoothed(ordinary, history, backoff))
 
 
+def _backoff_share(counts: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """What each history leaves to its backoff."""
+    total = np.bincount(history, counts)
+    return np.where(total > 0, _DISCOUNT * np.bincount(history, counts > 0) / np.maximum(total, 1), 1)
+
+
+def unseen_log_ratios(grams: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The beginnings of all counted sequences, and how much likelier a symbol that neither class has
+    there is in toxic texts: both classes take it from the same backoff, by different shares."""
+    histories, history = np.unique(grams // _SYMBOLS, return_inverse=True)
+    return histories, np.log(_backoff_share(toxic, history) / _backoff_share(ordinary, history))
+
+
 def _ratios(grams: np.ndarray, counts: np.ndarray) -> dict[int, float]:
-    """Log ratios by sequence from counts (ordinary, toxic); none if a class has no texts."""
+    """Log ratios from counts (ordinary, toxic); none if a class has no texts."""
     if not counts.sum(axis=0).all():
         return {}
     seen = counts.any(axis=1)
-    return dict(zip(grams[seen].tolist(), log_ratios(grams[seen], *counts[seen].T).tolist()))
+    histories, unseen = unseen_log_ratios(grams[seen], *counts[seen].T)
+    known = dict(zip(grams[seen].tolist(), log_ratios(grams[seen], *counts[seen].T).tolist()))
+    return known | dict(zip((~histories).tolist(), unseen.tolist()))
 
 
 def train(labelled: DataFrame) -> Model:
@@ -187,8 +203,8 @@ class _WordEvidence(dict):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        ratio = min(sum(self.model.get(gram, 0.0) for gram in word_grams(word)), 50.0)
-        self[word] = evidence = float(np.log1p(_TOXIC_SHARE * np.expm1(ratio)))
+        ratio = sum(self.model.get(gram, self.model.get(~(gram // _SYMBOLS), 0.0)) for gram in word_grams(word))
+        self[word] = evidence = float(np.logaddexp(np.log1p(-_TOXIC_SHARE), np.log(_TOXIC_SHARE) + ratio))
         return evidence
 
 
