@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sieve.llm import exact_copies, mixing, near_copies, pieces, toxicity
 from sieve.llm.queries import TOXIC_FROM, tokenizer_path
@@ -19,8 +20,8 @@ from sieve.session import cut_lineage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the limit; models are trained on their labels."""
     model = toxicity.train(toxicity.labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    scored = toxicity.with_toxicity(docs, model, name="_toxicity")
-    return scored.where(scored["_toxicity"] < TOXIC_FROM).drop("_toxicity")
+    scored = toxicity.with_toxicity(docs.select("text", F.struct("*").alias("row")), model)
+    return scored.where(scored["score"] < TOXIC_FROM).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
