@@ -25,6 +25,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -49,35 +50,39 @@ _COUNTS = [f"{label}_{part}" for part in range(_PARTS) for label in ("ordinary",
 #: Evidence is counted in steps of this size, up to a highest one.
 _STEP, _LAST_STEP = 0.001, 100_000
 _WORD = re.compile(r"[^\W\d_]+")
-_MOST_CACHED = 1_000_000
+_MOST_WORDS, _LETTERS_AT_ONCE = 200_000, 1 << 20
 
 
-class Model(NamedTuple):
-    """Log ratios by sequence and by the beginning of unseen ones, which is stored as its complement,
-    and the evidence from which a text counts as toxic."""
-
-    ratios: dict[int, float]
-    cut: float = _DEFAULT_CUT
+class Ratios(NamedTuple):
+    """How much likelier a symbol is in toxic texts, as logarithms: by counted sequence, and by the
+    beginning of those that neither class has.  Sequences and beginnings are sorted."""
 
+    grams: np.ndarray
+    counted: np.ndarray
+    beginnings: np.ndarray
+    unseen: np.ndarray
 
-class _Fold(dict):
-    """Symbol of a character: 1 to 26 for a to z, 27 to 31 for all others, 0 for a word end."""
-
-    def __missing__(self, character: str) -> int:
-        self[character] = symbol = ord(character) - 96 if "a" <= character <= "z" else 27 + ord(character) % 5
-        return symbol
 
+class Model(NamedTuple):
+    """What tells the classes apart, if both have texts, and the evidence from which a text counts as toxic."""
 
-_fold = _Fold()
+    ratios: Ratios | None
+    cut: float = _DEFAULT_CUT
 
 
-def word_grams(word: str) -> list[int]:
-    """The sequence that ends at each letter and at the end of a word, as numbers."""
-    grams, gram = [], 0
-    for symbol in (*(_fold[c] for c in word), 0):
-        gram = (gram * _SYMBOLS + symbol) % _SYMBOLS**ORDER
-        grams.append(gram)
-    return grams
+def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences that end at each letter and at the end of every word, as numbers, and where each
+    word begins in them.  Letters a to z are 1 to 26, all others 27 to 31, and a word end is 0."""
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    letters = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    symbols = np.where((letters >= ord("a")) & (letters <= ord("z")), letters - ord("a") + 1, np.where(letters > 0, 27 + letters % 5, 0))
+    starts = np.concatenate([[0], np.flatnonzero(letters == 0)[:-1] + 1])
+    place = np.arange(len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))
+    grams = symbols.copy()
+    for back in range(1, ORDER):
+        grams[back:] += np.where(place[back:] >= back, symbols[:-back], 0) * _SYMBOLS**back
+    return grams, starts
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,21 +90,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     several lots."""
 
     def lot(words: list[Counter]) -> pa.RecordBatch:
-        counts: dict[int, list[int]] = {}
-        for column, counted in enumerate(words):
-            for word, n in counted.items():
-                for gram in word_grams(word):
-                    counts.setdefault(gram, [0] * len(words))[column] += n
-        columns = [list(counts), *([c[i] for c in counts.values()] for i in range(len(words)))]
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["gram", *_COUNTS])
+        found = []
+        for counted in words:
+            grams, starts = word_grams(list(counted))
+            found.append((grams, np.repeat(np.fromiter(counted.values(), np.int64, len(counted)), np.diff(starts, append=len(grams)))))
+        seen = np.unique(np.concatenate([grams for grams, _ in found]))
+        columns = [np.bincount(np.searchsorted(seen, grams), n, len(seen)).astype(np.int64) for grams, n in found]
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (seen, *columns)], ["gram", *_COUNTS])
 
     words = [Counter() for _ in _COUNTS]
     for batch in batches:
         for text, toxic, part in zip(*(batch[x].to_pylist() for x in ("text", "toxic", "part"))):
             words[2 * part + toxic].update(_WORD.findall((text or "").lower()))
-        if sum(map(len, words)) > _MOST_CACHED:
-            yield lot(words)
-            words = [Counter() for _ in _COUNTS]
+            if sum(map(len, words)) > _MOST_WORDS:
+                yield lot(words)
+                words = [Counter() for _ in _COUNTS]
     yield lot(words)
 
 
@@ -138,14 +143,14 @@ def unseen_log_ratios(grams: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray
     return histories, np.log(_backoff_share(toxic, history) / _backoff_share(ordinary, history))
 
 
-def _ratios(grams: np.ndarray, counts: np.ndarray) -> dict[int, float]:
+def _ratios(grams: np.ndarray, counts: np.ndarray) -> Ratios | None:
     """Log ratios from counts (ordinary, toxic); none if a class has no texts."""
     if not counts.sum(axis=0).all():
-        return {}
+        return None
     seen = counts.any(axis=1)
-    histories, unseen = unseen_log_ratios(grams[seen], *counts[seen].T)
-    known = dict(zip(grams[seen].tolist(), log_ratios(grams[seen], *counts[seen].T).tolist()))
-    return known | dict(zip((~histories).tolist(), unseen.tolist()))
+    grams, counts = grams[seen], counts[seen].T
+    beginnings, unseen = unseen_log_ratios(grams, *counts)
+    return Ratios(grams.astype(np.int32), log_ratios(grams, *counts).astype(np.float32), beginnings.astype(np.int32), unseen.astype(np.float32))
 
 
 def train(labelled: DataFrame) -> Model:
@@ -158,24 +163,24 @@ def train(labelled: DataFrame) -> Model:
     grams, by_part = found.gram.to_numpy(), found[_COUNTS].to_numpy(np.int64).reshape(-1, _PARTS, 2)
     total = by_part.sum(axis=1)
     ratios = _ratios(grams, total)
-    if not ratios:
-        return Model({})
+    if ratios is None:
+        return Model(None)
     return Model(ratios, best_cut(_unseen_evidence(rows, [_ratios(grams, total - by_part[:, i]) for i in range(_PARTS)])))
 
 
-def _unseen_evidence(rows: DataFrame, others: list[dict[int, float]]) -> pd.DataFrame:
+def _unseen_evidence(rows: DataFrame, others: list[Ratios | None]) -> pd.DataFrame:
     """Number of ordinary and toxic texts by step of evidence, each judged by the model of the
     parts that it is not in."""
-    shared = rows.sparkSession.sparkContext.broadcast(others)
+    shared = rows.sparkSession.sparkContext.broadcast([x and tuple(x) for x in others])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        evidence, found = [_WordEvidence(x) for x in shared.value], Counter()
+        others, found = [x and Ratios(*x) for x in shared.value], Counter()
         for batch in batches:
-            for text, toxic, part in zip(*(batch[x].to_pylist() for x in ("text", "toxic", "part"))):
-                found[min(max(int(text_evidence(text, evidence[part]) / _STEP), 0), _LAST_STEP), toxic] += 1
-            if sum(map(len, evidence)) > _MOST_CACHED:
-                for known in evidence:
-                    known.clear()
+            part, toxic = batch["part"].to_numpy(), batch["toxic"].to_numpy()
+            for i, ratios in enumerate(others):
+                rows = np.flatnonzero(part == i)
+                evidence = text_evidence(batch["text"].take(pa.array(rows)).to_pylist(), ratios)
+                found.update(zip(np.clip(evidence / _STEP, 0, _LAST_STEP).astype(int).tolist(), toxic[rows].tolist()))
         columns = [[k[0] for k in found], [n * (1 - k[1]) for k, n in found.items()], [n * k[1] for k, n in found.items()]]
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["step", "ordinary", "toxic"])
 
@@ -196,41 +201,54 @@ def best_cut(steps: pd.DataFrame) -> float:
     return float(step[best] + below) / 2 * _STEP
 
 
-class _WordEvidence(dict):
-    """What a word adds to the evidence, worked out once for each word."""
-
-    def __init__(self, model: dict[int, float]) -> None:
-        self.model = model
+def word_evidence(words: list[str], ratios: Ratios) -> np.ndarray:
+    """What each word adds to the evidence."""
+    grams, starts = word_grams(words)
+    if not len(grams):
+        return np.empty(0)
 
-    def __missing__(self, word: str) -> float:
-        ratio = sum(self.model.get(gram, self.model.get(~(gram // _SYMBOLS), 0.0)) for gram in word_grams(word))
-        self[word] = evidence = float(np.logaddexp(np.log1p(-_TOXIC_SHARE), np.log(_TOXIC_SHARE) + ratio))
-        return evidence
+    def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray | float) -> np.ndarray:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, values[at], other)
 
+    grams = grams.astype(np.int32)
+    unseen = looked_up(ratios.beginnings, ratios.unseen, grams // _SYMBOLS, 0.0)
+    ratio = np.add.reduceat(looked_up(ratios.grams, ratios.counted, grams, unseen).astype(np.float64), starts)
+    return np.logaddexp(np.log1p(-_TOXIC_SHARE), np.log(_TOXIC_SHARE) + ratio)
 
-def text_evidence(text: str | None, evidence: dict[str, float]) -> float:
-    words = _WORD.findall((text or "").lower())
-    return sum(map(evidence.__getitem__, words)) / max(len(words), 1) ** 0.5
 
-
-def score_of(evidence: float, cut: float) -> float:
-    """A score between 0 and 1 that reaches ``TOXIC_FROM`` at the cut."""
+def text_evidence(texts: list[str | None], ratios: Ratios | None) -> np.ndarray:
+    """The evidence for each text, worked out once for each distinct word of a portion of them."""
+    evidence, start = np.zeros(len(texts)), 0
+    if ratios is None:
+        return evidence
+    while start < len(texts):
+        words, letters, end = [], 0, start
+        while end < len(texts) and letters < _LETTERS_AT_ONCE:
+            words.append(_WORD.findall((texts[end] or "").lower()))
+            letters, end = letters + len(texts[end] or ""), end + 1
+        distinct = list(set(chain.from_iterable(words)))
+        of = dict(zip(distinct, word_evidence(distinct, ratios).tolist()))
+        evidence[start:end] = [sum(map(of.__getitem__, x)) / max(len(x), 1) ** 0.5 for x in words]
+        start = end
+    return evidence
+
+
+def scores_of(evidence: np.ndarray, cut: float) -> np.ndarray:
+    """Scores between 0 and 1 that reach ``TOXIC_FROM`` at the cut."""
     odds = TOXIC_FROM / (1 - TOXIC_FROM) * np.exp(np.clip(_SLOPE * (evidence - cut), -500, 500))
-    return float(odds / (1 + odds))
+    return odds / (1 + odds)
 
 
 def with_toxicity(docs: DataFrame, model: Model, text_col: str = "text", name: str = "score") -> DataFrame:
-    """``docs`` with the score of each text."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    """``docs`` with the score of each text in the column ``name``, which replaces one of that name."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.ratios and tuple(model.ratios), model.cut))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ratios, cut = shared.value
-        evidence = _WordEvidence(ratios)
         for texts in batches:
-            yield pd.Series([score_of(text_evidence(x, evidence), cut) for x in texts], dtype="float64")
-            if len(evidence) > _MOST_CACHED:
-                evidence.clear()
+            yield pd.Series(scores_of(text_evidence(texts.tolist(), ratios and Ratios(*ratios)), cut))
 
     return docs.withColumn(name, score(docs[text_col]))
 
