@@ -52,6 +52,12 @@ def apply_lookups(df: DataFrame, invalid: DataFrame, defaults: DataFrame) -> Dat
     return df.withColumns(columns)
 
 
+def latest_products(rows: DataFrame, invalid: DataFrame, defaults: DataFrame) -> DataFrame:
+    """The latest row of each sku, cleaned; of rows equally late, the greatest values win."""
+    order = [F.col(c) for c in ["updated_at", "price", "weight_kg", "category", "uom", "launched_on", "title"]]
+    return latest_per_key(apply_lookups(typed_products(rows), invalid, defaults), F.col("sku"), order)
+
+
 def clean_products_load(spark: SparkSession, base: str, out_dir: str | None = None, invalid_values: list[tuple[str, str]] = INVALID_VALUES,
                         default_values: list[tuple[str, str]] = DEFAULT_VALUES) -> DataFrame:
     """Cleanse the product feed to the latest row per sku (written), quarantining rows without
@@ -65,9 +71,7 @@ def clean_products_load(spark: SparkSession, base: str, out_dir: str | None = No
     raw = read_table(spark, base, "product_feed")
     keyless = tx.is_blank_or_null("sku")
     append_table(raw.where(keyless).withColumn("run_id", F.lit(run_id)), f"{out_dir}/products_quarantine")
-    cleaned = apply_lookups(typed_products(raw.where(~keyless)), invalid, defaults)
-    order = [F.col(c) for c in ["updated_at", "price", "weight_kg", "category", "uom", "launched_on", "title"]]
-    written = write_and_read(latest_per_key(cleaned, F.col("sku"), order), f"{out_dir}/products_clean")
+    written = write_and_read(latest_products(raw.where(~keyless), invalid, defaults), f"{out_dir}/products_clean")
 
     read = one_row(raw.agg(F.count(F.lit(1)).alias("rows"), F.count_if(keyless).alias("quarantined")))
     log = [("products", run_id, read["rows"], read["quarantined"], written.count())]

@@ -61,7 +61,7 @@ def rule_predicate(df: DataFrame, rule: dict) -> Column:
             bad = bad | (x < float(p["min"]))
         if p.get("max") is not None:
             bad = bad | (x > float(p["max"]))
-        return v.isNotNull() & x.isNotNull() & bad
+        return v.isNotNull() & x.isNotNull() & ~F.isnan(x) & bad  # Spark orders NaN above all numbers
     if kind == "regex":
         return v.isNotNull() & ~v.rlike(f"^(?:{p['pattern']})")
     if kind == "not_null":
@@ -87,6 +87,8 @@ def rule_predicate(df: DataFrame, rule: dict) -> Column:
         return F.coalesce(parse_number(v) < 0, F.lit(False))
     if kind == "formula":
         return ~F.coalesce(F.expr(p["expr"]), F.lit(True))
+    if kind == "assertion":  # unlike a formula, it has to hold where values are missing too
+        return ~F.coalesce(F.expr(p["expr"]), F.lit(False))
     raise ValueError(f"rule type {kind} needs a grouped evaluation")
 
 

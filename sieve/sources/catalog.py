@@ -8,6 +8,7 @@ DDL or DML statement eagerly).
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,15 +97,32 @@ def check_select(sql: str) -> str:
     bad = sorted(set(words) & set(FORBIDDEN_WORDS))
     if bad:
         raise RejectedQuery(f"statement contains {', '.join(bad)}")
-    if re.search(r"\w\s*\.\s*``", bare) and re.search(r"\b(from|join)\s+\w+\s*\.\s*``", bare, re.I):
-        raise RejectedQuery("files can't be read by path")
     return text
 
 
+def check_relations(spark: SparkSession, sql: str, allowed: set[str]) -> None:
+    """Raises ``RejectedQuery`` if the statement reads anything but the ``allowed`` views and what it
+    defines itself.  Looks at the statement as Spark parses it, before any name is looked up."""
+    nodes, read, known = [json.loads(spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toJSON())], set(), {f"[{x.lower()}]" for x in allowed}
+    while nodes:
+        node = nodes.pop()
+        if isinstance(node, list):
+            nodes += node
+        elif isinstance(node, dict):
+            nodes += node.values()
+            if node.get("class", "").endswith(".UnresolvedRelation"):
+                read.add(node["multipartIdentifier"].lower())
+            known |= {f"[{x['_1'].lower()}]" for x in node.get("cteRelations", [])}
+    outside = sorted(x for x in read if x not in known or not re.fullmatch(r"\[\w+\]", x))  # paths and other databases have several parts
+    if outside:
+        raise RejectedQuery(f"can't read {', '.join(outside)}")
+
+
 def guarded_select(spark: SparkSession, sql: str, tables: dict[str, DataFrame], max_rows: int = 10_000) -> DataFrame:
     """Run one read-only SELECT over ``tables`` (registered as temporary views) with a row
-    limit; anything else raises ``RejectedQuery`` before Spark parses it."""
+    limit; anything else raises ``RejectedQuery`` before Spark runs any of it."""
     text = check_select(sql)
+    check_relations(spark, text, set(tables))
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(text).limit(max_rows)

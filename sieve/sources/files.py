@@ -1,13 +1,11 @@
 """Readers for landing files by extension, and folder reads into one dataset per file.
 
 CSV, TSV, JSON (arrays or multi-line), JSON lines, XML, Parquet and ORC use Spark's own
-sources.  HTML tables and Excel sheets have no Spark source: they are read per file inside
-tasks (``binaryFile`` + ``mapInPandas``) when pandas' optional parsers are installed.
+sources.  Spark has none for HTML pages and workbooks; such files are refused.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +20,6 @@ SPARK_FORMATS = {
     ".parquet": ("parquet", {}),
     ".orc": ("orc", {}),
 }
-PANDAS_FORMATS = {".html": "html", ".htm": "html", ".xlsx": "excel", ".xls": "excel"}
-
 
 def extension(path: str) -> str:
     return os.path.splitext(path.rstrip("/"))[1].lower()
@@ -37,33 +33,7 @@ def read_file(spark: SparkSession, path: str, row_tag: str | None = None) -> Dat
     if ext in SPARK_FORMATS:
         fmt, opts = SPARK_FORMATS[ext]
         return spark.read.format(fmt).options(**opts).load(path)
-    if ext in PANDAS_FORMATS:
-        return read_with_pandas(spark, path, PANDAS_FORMATS[ext])
-    raise ValueError(f"unsupported landing file {path}")
-
-
-def read_with_pandas(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """First table of an HTML page or first sheet of a workbook, parsed inside a task; cells
-    are returned as JSON records (one row per table row)."""
-
-    def parse(batches):
-        import io
-
-        import pandas as pd
-
-        for pdf in batches:
-            out = []
-            for content in pdf["content"]:
-                if kind == "html":
-                    tables = pd.read_html(io.StringIO(content.decode("utf-8", "replace")))
-                    frame = tables[0] if tables else pd.DataFrame()
-                else:
-                    frame = pd.read_excel(io.BytesIO(content))
-                out += [json.dumps(r, default=str) for r in frame.to_dict(orient="records")]
-            yield pd.DataFrame({"record": out})
-
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInPandas(parse, "record string")
+    raise ValueError(f"{path} can't be read: export it to CSV, JSON, XML, Parquet or ORC")
 
 
 def read_jsonl_lenient(spark: SparkSession, path: str) -> DataFrame:
@@ -136,22 +106,9 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_folder(spark: SparkSession, folder: str, row_tag: str | None = None) -> dict[str, DataFrame]:
-    """One dataset per supported file (or Spark output folder) in ``folder``, named after it."""
-    out = {}
-    for path in list_files(spark, folder):
-        ext = extension(path)
-        if ext in SPARK_FORMATS or ext in PANDAS_FORMATS or ext == ".xml":
-            if ext in PANDAS_FORMATS and not pandas_parser_available(PANDAS_FORMATS[ext]):
-                continue
-            out[os.path.basename(path.rstrip("/"))] = read_file(spark, path, row_tag)
-    return out
-
-
-def pandas_parser_available(kind: str) -> bool:
-    import importlib.util
-
-    modules = ["lxml", "bs4"] if kind == "html" else ["openpyxl"]
-    return any(importlib.util.find_spec(m) is not None for m in modules)
+    """One dataset per file (or Spark output folder) in ``folder``, named after it.  A file of any
+    other kind ends the read with its name."""
+    return {os.path.basename(path.rstrip("/")): read_file(spark, path, row_tag) for path in list_files(spark, folder)}
 
 
 def folder_summary(datasets: dict[str, DataFrame]) -> DataFrame:

@@ -72,3 +72,30 @@ def test_name_tokens(spark):
     got = checks.name_tokens(spark.createDataFrame([(n,) for n in names], "full_name string"), "t", ["full_name"]).first()
     assert (got.n, got.all_caps, got.repeated_token, got.mixed_case_flag) == (6, 1, 1, True)
     assert got.repeated_token_flag is False  # fewer than ten names
+
+
+@pytest.mark.parametrize("sql", [
+    "select * from t, parquet.`{0}`", "select * from `parquet`.`{0}`", "select * from t where n in (select n from parquet.`{0}`)",
+    "with x as (select * from parquet.`{0}`) select * from x", "with `parquet, {0}` as (select 1) select * from parquet.`{0}`",
+    "select (select max(n) from `PARQUET`.`{0}`)", "select * from other_view",
+])
+def test_guard_reads_registered_views_only(spark, out_dir, sql):
+    spark.range(3).toDF("n").write.parquet(f"{out_dir}/secret")
+    spark.range(3).createOrReplaceTempView("other_view")
+    with pytest.raises(catalog.RejectedQuery):
+        catalog.guarded_select(spark, sql.format(f"{out_dir}/secret"), {"t": spark.range(2).toDF("n")})
+
+
+def test_guard_allows_views_everywhere(spark):
+    sql = "with x as (select n from T where n > 0) select a.n from x a join t b on a.n = b.n where exists (select 1 from x where x.n = b.n)"
+    assert [r.n for r in catalog.guarded_select(spark, sql, {"t": spark.range(2).toDF("n")}).collect()] == [1]
+
+
+def test_unreadable_files_end_the_read(spark, out_dir):
+    """The workbook is made up: only its name matters."""
+    spark.range(3).write.json(f"{out_dir}/rows.jsonl")
+    assert set(files.read_folder(spark, out_dir)) == {"rows.jsonl"}
+    with open(f"{out_dir}/book.xlsx", "w") as f:
+        f.write("x")
+    with pytest.raises(ValueError, match="book.xlsx"):
+        files.read_folder(spark, out_dir)
