@@ -15,6 +15,7 @@ from sieve.operators.duplicates import latest_per_key
 from sieve.operators.metrics import one_row
 from sieve.operators.relationships import one_sided_keys
 from sieve.session import run_dir
+from sieve.sources.history_table import HistoryTable
 from sieve.sources.landing import read_table
 from sieve.sources.sinks import append_table, write_and_read
 
@@ -73,23 +74,25 @@ def contact_key_diff(spark: SparkSession, base: str, out_dir: str | None = None)
     return diff.select("contact_id", F.col("side").alias("status"))
 
 
-def contact_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Type-2 history of contacts after all change batches (written to the history table)."""
-    out_dir = out_dir or run_dir(spark, "contacts_scd2")
+def merged_history(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """The history of contacts below ``path`` after merging the change batches it doesn't have yet."""
     baseline = latest_contacts(read_table(spark, base, "contacts")).select("contact_id", *CONTACT_ATTRIBUTES, "updated_at")
-    changes = read_table(spark, base, "contact_changes")
-    versions = scd.history(baseline, changes, "contact_id", CONTACT_ATTRIBUTES)
-    return write_and_read(versions, f"{out_dir}/contacts_history")
+    table = HistoryTable(spark, path, "contact_id", CONTACT_ATTRIBUTES)
+    table.merge(baseline, read_table(spark, base, "contact_changes"))
+    return table.read(baseline)
+
+
+def contact_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Type-2 history of contacts.  Change batches are merged into the table in ``out_dir``; those that it
+    has already change nothing."""
+    return merged_history(spark, base, f"{out_dir or run_dir(spark, 'contacts_scd2')}/contacts_history")
 
 
 def contact_current_state(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Current-state contacts after upserting all changes (updates overwrite non-null values,
-    inserts add, deletes remove); written as the current-state table."""
-    out_dir = out_dir or run_dir(spark, "contacts_scd1")
-    baseline = latest_contacts(read_table(spark, base, "contacts")).select("contact_id", *CONTACT_ATTRIBUTES, "updated_at")
-    changes = read_table(spark, base, "contact_changes")
-    current = scd.current_state(scd.history(baseline, changes, "contact_id", CONTACT_ATTRIBUTES), "contact_id", CONTACT_ATTRIBUTES)
-    return write_and_read(current, f"{out_dir}/contacts_current")
+    """Current-state contacts: updates overwrite non-null values, inserts add, deletes remove.
+    Change batches are merged into the table in ``out_dir``, which also keeps earlier versions."""
+    versions = merged_history(spark, base, f"{out_dir or run_dir(spark, 'contacts_scd1')}/contacts_history")
+    return scd.current_state(versions, "contact_id", CONTACT_ATTRIBUTES)
 
 
 def unknown_contact_members(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -27,6 +27,13 @@ def test_rule_predicates(spark):
     assert count(df, {"column_name": "amount", "rule_type": "non_negative", "params": {}}) == 0
 
 
+def test_missing_and_undefined_numbers(spark):
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (99.0,)], "qty double")
+    assert count(df, {"column_name": "qty", "rule_type": "range", "params": {"min": 0, "max": 10}}) == 1
+    assert count(df, {"column_name": "qty", "rule_type": "formula", "params": {"expr": "qty < 10"}}) == 2
+    assert count(df, {"column_name": "qty", "rule_type": "assertion", "params": {"expr": "qty < 10"}}) == 3
+
+
 def test_suggested_rules_hold_in_nearly_all_rows(spark):
     rows = [(f"SO{i}", f"2025-01-{i % 20 + 1:02d}", f"2025-02-{i % 20 + 1:02d}", float(i), -1.0 if i % 2 else 1.0, None) for i in range(40)]
     rows[0] = ("SO0", "2025-03-01", "2025-02-01", -5.0, 1.0, None)  # one row breaks both rules
