@@ -97,6 +97,8 @@ def check_select(sql: str) -> str:
     bad = sorted(set(words) & set(FORBIDDEN_WORDS))
     if bad:
         raise RejectedQuery(f"statement contains {', '.join(bad)}")
+    if re.search(r"\b(from|join)\s+\w+\s*\.\s*``", bare, re.I):
+        raise RejectedQuery("files can't be read by path")
     return text
 
 
