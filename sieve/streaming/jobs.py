@@ -4,7 +4,8 @@ Every job reads its table as a checkpointed file stream, processes micro-batches
 ``foreachBatch`` and writes sinks keyed by batch id (dynamic partition overwrite), so a batch
 replayed after a restart rewrites the same partition instead of adding rows.  State that must
 survive batches (seen payloads, running maximum event time, open windows, current rows) lives
-in tables under the job's folder and is bounded by a watermark where the rule allows it.
+in tables under the job's folder and is bounded by a watermark where the rule allows it: each batch
+writes it to one of two places and reads the other, so old versions don't pile up.
 Jobs here run with ``trigger(availableNow=True)``: all input present is processed, then the
 query stops; the same code runs continuously with a processing-time trigger.
 """
@@ -23,6 +24,9 @@ from sieve.plans.events import is_json_object, parsed_payload
 from sieve.session import ensure_utc, run_dir
 from sieve.sources.landing import LANDING_SCHEMAS, read_table
 
+HOUR_US = 3_600_000_000
+LONG_AGO_US = -(2**60)  # before every event time
+
 
 def stream_source(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over a landing table (a file or a folder of files) with its declared schema."""
@@ -74,6 +78,18 @@ def latest_state(spark: SparkSession, path: str, before_batch: int | None = None
     return None if last is None else df.where(F.col("batch_id") == last).drop("batch_id")
 
 
+def write_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the state from two batches ago, which no replay can need any more."""
+    df.write.mode("overwrite").parquet(f"{path}/place={batch_id % 2}")
+
+
+def state_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The state that the batch before ``batch_id`` left; empty before the first one."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/place={(batch_id - 1) % 2}")
+
+
 def event_route(payload) -> "F.Column":
     """'clean' when the payload is a JSON object with a string 'event' and an ISO
     'event_time', else 'quarantined'."""
@@ -106,7 +122,7 @@ def stream_validate_landing_events(spark: SparkSession, base: str, out_dir: str
 
 
 def stream_dedup_events(spark: SparkSession, base: str, out_dir: str | None = None,
-                        horizon: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+                        horizon: dt.timedelta = dt.timedelta(days=1), max_files: int | None = None) -> DataFrame:
     """Drop re-delivered lines (same payload received within ``horizon`` of an earlier one),
     keeping the first delivery.  The dedup state holds the payloads of the last ``horizon`` of
     receive time only, one row each."""
@@ -123,23 +139,19 @@ def stream_dedup_events(spark: SparkSession, base: str, out_dir: str | None = No
         fresh = lines.withColumn("_prev", prev).where(
             F.col("_prev").isNull() | (F.col("_prev") < F.col("received_at") - F.expr(f"INTERVAL {int(horizon.total_seconds())} SECONDS"))
         ).drop("_prev")
-        seen = latest_state(spark, state_path, before_batch=batch_id)
-        if seen is None:
-            seen = spark.createDataFrame([], state_schema)
-        else:
-            recent = seen.groupBy("payload").agg(F.max("received_at").alias("_last"))
-            fresh = fresh.join(recent, "payload", "left").where(
-                F.col("_last").isNull() | (F.col("_last") < F.col("received_at") - F.expr(f"INTERVAL {int(horizon.total_seconds())} SECONDS"))
-            ).drop("_last")
+        seen = state_before(spark, state_path, state_schema, batch_id)
+        fresh = fresh.join(seen.withColumnRenamed("received_at", "_last"), "payload", "left").where(
+            F.col("_last").isNull() | (F.col("_last") < F.col("received_at") - F.expr(f"INTERVAL {int(horizon.total_seconds())} SECONDS"))
+        ).select(*lines.columns)
         write_batch(fresh, sink, batch_id)
         newest = batch.agg(F.max("received_at")).first()[0]
         keep_from = newest - horizon if newest is not None else None
         state = batch.select("payload", "received_at").unionByName(seen.select("payload", "received_at"))
         if keep_from is not None:
             state = state.where(F.col("received_at") >= F.lit(keep_from))
-        write_batch(state.groupBy("payload").agg(F.max("received_at").alias("received_at")), state_path, batch_id)
+        write_state(state.groupBy("payload").agg(F.max("received_at").alias("received_at")), state_path, batch_id)
 
-    run_batches(stream_source(spark, base, "landing_events"), handle, f"{out_dir}/_checkpoint")
+    run_batches(stream_source(spark, base, "landing_events", max_files), handle, f"{out_dir}/_checkpoint")
     return read_sink(spark, sink, "line_id bigint, payload string, received_at timestamp")
 
 
@@ -160,51 +172,63 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str) -> DataFra
     return joined.withColumn("_max_before", F.greatest("_before_bucket", "_in_bucket")).drop("_bucket", "_before_bucket", "_in_bucket", "_t")
 
 
+def hourly_windows(events: DataFrame) -> DataFrame:
+    """Number of events, missing amounts and mean amount for each hour of ``event_us``."""
+    hour = F.timestamp_micros(F.col("event_us") - F.pmod("event_us", F.lit(HOUR_US)))
+    return events.groupBy(hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("amount").isNull()).alias("null_amount"),
+        F.avg("amount").alias("mean_amount"),
+    )
+
+
 def stream_profile_windows(spark: SparkSession, base: str, out_dir: str | None = None,
-                           delay: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+                           delay: dt.timedelta = dt.timedelta(days=2), max_files: int | None = None) -> DataFrame:
     """Hourly event-time windows of order events (distinct payloads): events, missing or
     non-numeric amounts and mean amount.  An event is late, and dropped, when its event time
-    is more than ``delay`` older than the largest event time of lines received strictly
-    earlier; the largest event time seen is carried across batches in a state table."""
+    is more than ``delay`` older than the largest event time of lines received strictly earlier.
+
+    Events stay in the state until no event of their hour can be on time any more.  Then the hour is written
+    to ``windows``, once, and a re-delivery is late itself.  The returned table adds the hours still open.
+    Files that arrive in the order of ``received_at`` give the same table however batches cut them."""
     out_dir = out_dir or run_dir(spark, "stream_profile")
-    state_path, windows_path = f"{out_dir}/_max_event_time", f"{out_dir}/window_parts"
+    events_path, mark_path, windows_path = f"{out_dir}/_open_events", f"{out_dir}/_newest", f"{out_dir}/windows"
+    event_schema = "digest string, event_us bigint, amount double, closed boolean"
+    # newest: the largest event time so far; before: the same without the lines received last, at received_us
+    mark_schema = "received_us bigint, before bigint, newest bigint, written_by bigint"
+    delay_us = delay // dt.timedelta(microseconds=1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         v = parsed_payload(F.col("payload"))
         order = F.try_variant_get(v, "$.order", "variant")
-        parsed = batch.select(
-            "line_id", "payload", "received_at",
-            F.try_variant_get(v, "$.event_time", "timestamp").alias("event_time"),
+        timed = batch.select(
+            "received_at", F.sha2("payload", 256).alias("digest"),
+            F.unix_micros(F.try_variant_get(v, "$.event_time", "timestamp")).alias("event_us"),
             F.coalesce(is_json_object(v) & F.schema_of_variant(order).startswith("OBJECT"), F.lit(False)).alias("is_order"),
             F.try_variant_get(v, "$.order.amount", "double").alias("amount"),
-        )
-        prior = read_sink(spark, state_path, "max_event_time timestamp", before_batch=batch_id)
-        prior_max = prior.agg(F.max("max_event_time")).first()[0]
-        marked = running_max_before(parsed.where(F.col("event_time").isNotNull()), "received_at", "event_time")
-        if prior_max is not None:
-            marked = marked.withColumn("_max_before", F.greatest("_max_before", F.lit(prior_max)))
-        on_time = marked.where(
-            F.col("_max_before").isNull() | ~(F.col("event_time") < F.col("_max_before") - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
-        )
-        firsts = on_time.where("is_order").groupBy("payload").agg(F.min_by(F.struct("event_time", "amount"), F.struct("received_at", "line_id")).alias("e"))
-        parts = firsts.groupBy(F.date_trunc("hour", "e.event_time").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("e.amount").isNull()).alias("null_amount"),
-            F.sum("e.amount").alias("amount_sum"),
-            F.count("e.amount").alias("amount_n"),
-        )
-        write_batch(parts, windows_path, batch_id)
-        newest = parsed.agg(F.max("event_time")).first()[0]
-        best = max([x for x in (newest, prior_max) if x is not None], default=None)
-        write_batch(spark.createDataFrame([(best,)], "max_event_time timestamp"), state_path, batch_id)
-
-    run_batches(stream_source(spark, base, "landing_events"), handle, f"{out_dir}/_checkpoint")
-    parts = read_sink(spark, windows_path, "window_start timestamp, events bigint, null_amount bigint, amount_sum double, amount_n bigint")
-    return parts.groupBy("window_start").agg(
-        F.sum("events").cast("bigint").alias("events"),
-        F.sum("null_amount").cast("bigint").alias("null_amount"),
-        (F.sum("amount_sum") / F.sum("amount_n")).alias("mean_amount"),
-    )
+        ).where(F.col("event_us").isNotNull())
+        last = state_before(spark, mark_path, mark_schema, batch_id).first() or (LONG_AGO_US,) * 3
+        received_us = F.unix_micros("received_at")
+        carried = F.when(received_us > last[0], F.lit(last[2])).otherwise(F.lit(last[1]))
+        marked = running_max_before(timed, "received_at", "event_us").withColumn("_max_before", F.greatest("_max_before", carried))
+        found = marked.agg(F.max(received_us), F.max_by("_max_before", received_us), F.max("event_us")).first()
+        newest = last if found[0] is None else (*max(tuple(last[:2]), tuple(found[:2])), max(last[2], found[2]))
+
+        on_time = marked.where(F.col("is_order") & (F.col("event_us") >= F.col("_max_before") - delay_us))
+        known = state_before(spark, events_path, event_schema, batch_id).where("not closed")
+        columns = ["digest", "event_us", "amount"]
+        events = known.select(*columns).unionByName(on_time.select(*columns)).dropDuplicates(["digest"])
+        hour_end = F.col("event_us") - F.pmod("event_us", F.lit(HOUR_US)) + HOUR_US
+        write_state(events.withColumn("closed", hour_end <= newest[1] - delay_us), events_path, batch_id)
+        write_batch(hourly_windows(state_before(spark, events_path, event_schema, batch_id + 1).where("closed")), windows_path, batch_id)
+        write_state(spark.createDataFrame([(*newest[:3], batch_id)], mark_schema), mark_path, batch_id)
+
+    run_batches(stream_source(spark, base, "landing_events", max_files), handle, f"{out_dir}/_checkpoint")
+    closed = read_sink(spark, windows_path, "window_start timestamp, events bigint, null_amount bigint, mean_amount double")
+    last_batch = read_sink(spark, mark_path, mark_schema).agg(F.max("written_by")).first()[0]
+    if last_batch is None:
+        return closed
+    return closed.unionByName(hourly_windows(state_before(spark, events_path, event_schema, last_batch + 1).where("not closed")))
 
 
 def stream_profile_windows_watermark(spark: SparkSession, base: str, out_dir: str | None = None,
