@@ -26,6 +26,8 @@ KEY_PLACEHOLDERS = ["", "n/a", "na", "none", "null", "unknown", "-", "tbd", "tes
 SENTINEL_NUMBERS = [-999, -9999, 999, 9999, 99999, -1, -99, -100, -1000, 12345, 123456]
 
 HTML_TAG = r"<[a-zA-Z][^>]*>|</[a-zA-Z]+>"
+# Control characters other than tab and line breaks.
+CONTROL = r"[\x{00}-\x{08}\x{0B}\x{0C}\x{0E}-\x{1F}\x{7F}]"
 MOJIBAKE = "Ã|Â|â€|�"
 
 
@@ -84,6 +86,15 @@ def is_placeholder(c, tokens=None) -> Column:
     return F.lower(strip(c)).isin(tokens if tokens is not None else PLACEHOLDERS)
 
 
+def without_tags(c) -> Column:
+    """Remove HTML tags until none is left: taking out an inner tag can join the halves of an outer one.
+    Each pass takes at least one '<', which bounds the passes; few values need a second one."""
+    once = F.regexp_replace(col_(c), HTML_TAG, "")
+    passes = F.sequence(F.lit(1), F.length(once) - F.length(F.replace(once, F.lit("<"), F.lit(""))))
+    rest = F.aggregate(passes, once, lambda text, _: F.regexp_replace(text, HTML_TAG, ""))
+    return F.when(has_html(once), rest).otherwise(once)
+
+
 def strip_markup(c) -> Column:
     """Remove HTML tags and entities, then every character that is not a letter, digit,
     underscore or white space, then trim and collapse; an empty result becomes null."""

@@ -198,7 +198,10 @@ def column_step(action: str, c: str, params: dict) -> Column:
     if action == "to_boolean":
         return to_boolean(col)
     if action == "nullify_punctuation":
-        return F.when(~col.rlike(r"[a-zA-Z0-9]"), F.lit(None)).otherwise(col)
+        empty = ~col.rlike(r"[\p{L}\p{N}]") | F.lower(col).isin(params.get("tokens", []))
+        return F.when(~empty, col)
+    if action == "remove_tags":
+        return tx.without_tags(col)
     if action == "strip_markup":
         return tx.strip_markup(col)
     if action == "regex_replace":
