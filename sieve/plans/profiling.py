@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.operators import profile, semantics
+from sieve.operators import profile, semantics, treatment
 from sieve.operators.metrics import string_columns, union_all
 from sieve.sources.landing import LANDING_TABLES, read_table
 
@@ -111,6 +111,11 @@ def landing_priority_samples(spark: SparkSession, base: str, k: int = 20) -> Dat
     return union_all(frames)
 
 
+def landing_column_treatments(spark: SparkSession, base: str) -> DataFrame:
+    """What each landing column holds, how sensitive it is and how its missing values may be filled."""
+    return union_all([treatment.column_treatments(read_table(spark, base, t), t) for t in LANDING_TABLES])
+
+
 def landing_low_variance(spark: SparkSession, base: str) -> DataFrame:
     """Near-constant columns of the assessed tables."""
     return union_all([profile.low_variance(read_table(spark, base, t), t) for t in ASSESSED_TABLES]).drop("rows")

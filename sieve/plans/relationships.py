@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from sieve.functions.text import KEY_PLACEHOLDERS, strip
 from sieve.operators import duplicates, relationships
 from sieve.operators.metrics import union_all
+from sieve.operators.value_keys import foreign_keys_by_values
 from sieve.sources.landing import FOREIGN_KEYS, LANDING_TABLES, PRIMARY_KEYS, REFERENCE_TABLES, read_table
 
 RELATED_TABLES = ["contacts", "contact_changes", "order_headers", "order_lines", "product_feed"]
+WAREHOUSE_TABLES = ["customer", "supplier", "part", "orders", "lineitem", "nation", "region"]
+
+
+def warehouse_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Foreign keys of the warehouse tables, where each table names its key columns differently."""
+    return foreign_keys_by_values({t: read_table(spark, base, t) for t in WAREHOUSE_TABLES})
 
 
 def landing_duplicates(spark: SparkSession, base: str) -> DataFrame:
