@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sieve.functions import text as tx
+from sieve.functions.assertions import Refused, as_condition
 from sieve.functions.dates import as_timestamp
 from sieve.functions.numbers import clean_double, parse_number
 from sieve.operators.drift import version_diff
 from sieve.operators.metrics import dtypes, one_row, union_all
+from sieve.session import run_dir
 from sieve.sources.landing import PRIMARY_KEYS, read_table
+from sieve.sources.sinks import write_and_read
 
 # Most rules a rule table may hold before evaluation refuses to plan it.
 MAX_RULES = 10_000
@@ -132,6 +135,62 @@ def rule_value_checks(spark: SparkSession, base: str) -> DataFrame:
     return union_all(frames)
 
 
+def rule_violation_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every row that violates an enabled one_of, range, regex or not_null rule, once for each of them, ordered by rule,
+    row key (the dataset's first column), text and number.  text_value is the value as stored, if the column is text;
+    number_value is what a range rule compares.  All rules of a dataset are judged in one pass."""
+    rules = load_rules(read_table(spark, base, "quality_rules"), VALUE_RULE_TYPES)
+    frames = []
+    for ds in sorted({r["dataset"] for r in rules}):
+        df = read_table(spark, base, ds)
+        types, violations = dtypes(df), []
+        for r in (r for r in rules if r["dataset"] == ds):
+            c = r["column_name"]
+            number = parse_number(value_text(c)) if r["rule_type"] == "range" else F.lit(None).cast("double")
+            violations.append(F.when(rule_predicate(df, r), F.struct(
+                F.lit(r["rule_id"]).cast("bigint").alias("rule_id"), F.lit(ds).alias("dataset"), F.lit(c).alias("column_name"), F.col(df.columns[0]).cast("string").alias("row_key"),
+                (F.col(c) if isinstance(types[c], T.StringType) else F.lit(None).cast("string")).alias("text_value"), number.alias("number_value"),
+            )))
+        frames.append(df.select(F.inline(F.array_compact(F.array(*violations)))))
+    return union_all(frames).orderBy("rule_id", "row_key", "text_value", "number_value")
+
+
+# Assertions on the landing tables, checked unless others are given.
+LANDING_ASSERTIONS = [
+    ("contacts", "email.str.contains('@') and not email.str.endswith('.')"),
+    ("contacts", "pan.str.match('^[A-Z]{5}[0-9]{4}[A-Z]$')"),
+    ("order_headers", "currency.str.strip().isin(['INR', 'USD'])"),
+    ("order_headers", "refund_amount.isnull() or discount_amount.isnull()"),
+    ("order_lines", "line_amount <= qty * unit_price + 0.01"),
+    ("product_feed", "title.apply(print)"),
+]
+
+
+def text_assertion_checks(spark: SparkSession, base: str, assertions: list[tuple[str, str]] = LANDING_ASSERTIONS, out_dir: str | None = None) -> DataFrame:
+    """Check assertions (dataset, text), numbered from 1: status and the number of rows for which each isn't true.
+
+    Texts that hold more than assertions may use are 'refused', and no part of them runs.  Violating rows are
+    written below ``failed_rows``, a table for each dataset, with the number of the assertion."""
+    out_dir = out_dir or run_dir(spark, "assertions")
+    checked: dict[str, list[Column]] = {}
+    status = []
+    for number, (dataset, text) in enumerate(assertions, 1):
+        try:
+            holds = as_condition(text, read_table(spark, base, dataset))
+            checked.setdefault(dataset, []).append(F.when(~F.coalesce(holds, F.lit(False)), F.lit(number)))
+            status.append((number, dataset, "checked"))
+        except Refused:
+            status.append((number, dataset, "refused"))
+    listed = spark.createDataFrame(status, "assertion_no int, dataset string, status string")
+    found = [spark.createDataFrame([], "assertion_no int")]
+    for dataset, failed in checked.items():
+        rows = read_table(spark, base, dataset).select(F.explode(F.array_compact(F.array(*failed))).alias("assertion_no"), F.struct("*").alias("row"))
+        found.append(write_and_read(rows, f"{out_dir}/failed_rows/{dataset}").select("assertion_no"))
+    counts = union_all(found).groupBy("assertion_no").agg(F.count(F.lit(1)).alias("n"))
+    violations = F.when(F.col("status") == "checked", F.coalesce("n", F.lit(0))).cast("bigint")
+    return listed.join(counts, "assertion_no", "left").select("assertion_no", "dataset", "status", violations.alias("violations"))
+
+
 def apply_quality_rules(spark: SparkSession, base: str, samples: int = 5) -> DataFrame:
     """Every enabled rule evaluated on its dataset: violations and up to ``samples`` sample
     rows (as JSON, smallest first) per rule."""
