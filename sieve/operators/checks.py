@@ -16,7 +16,7 @@ from sieve.functions import text as tx
 from sieve.functions.dates import DEFAULT_AS_OF, impossible_date, parse_date
 from sieve.functions.numbers import parse_number
 from sieve.functions.pii import COLUMN_PATTERNS, FREE_TEXT_PATTERNS, SENSITIVE_NAME_KEYWORDS, column_pattern_match
-from sieve.operators.metrics import dtypes, per_column, per_value, stack_values, string_columns, union_all
+from sieve.operators.metrics import dtypes, for_each_column, per_column, per_value, stack_values, string_columns, union_all
 
 HYGIENE_CHECKS = ["padded", "blank", "empty", "double_space", "html", "punct_only", "control", "non_ascii", "mojibake"]
 
@@ -65,10 +65,11 @@ def placeholder_and_sentinels(df: DataFrame, dataset: str) -> DataFrame:
         }, out_types, dataset))
     if numbers:
         stacked = stack_values(df, numbers, lambda c: F.col(c).cast("double"))
-        frames.append(stacked.groupBy("column_name").agg(
+        found = stacked.groupBy("column_name").agg(
             F.lit(0).cast("bigint").alias("placeholders"),
             F.count_if(F.col("value").isin(tx.SENTINEL_NUMBERS)).cast("bigint").alias("sentinels"),
-        ).select(F.lit(dataset).alias("dataset"), "column_name", "placeholders", "sentinels"))
+        )
+        frames.append(for_each_column(found, numbers).select(F.lit(dataset).alias("dataset"), "column_name", "placeholders", "sentinels"))
     others = [c for c in df.columns if c not in strings and c not in numbers]
     frames.append(df.sparkSession.createDataFrame([(dataset, c, 0, 0) for c in others],
                                                   "dataset string, column_name string, placeholders bigint, sentinels bigint"))

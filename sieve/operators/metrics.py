@@ -94,12 +94,20 @@ def per_value(
     leaves one row per column and task for the shuffle."""
     stacked = stack_values(df, columns)
     ms = metric_fn(F.col("value"))
-    out = stacked.groupBy("column_name").agg(*[ms[k].cast(t).alias(k) for k, t in out_types.items()])
+    out = for_each_column(stacked.groupBy("column_name").agg(*[ms[k].cast(t).alias(k) for k, t in out_types.items()]), columns)
     if dataset is not None:
         out = out.select(F.lit(dataset).alias("dataset"), "*")
     return out
 
 
+def for_each_column(found: DataFrame, columns: list[str]) -> DataFrame:
+    """``found`` with one row for each of ``columns``.  A table without rows leaves none to group; its counts are 0 and
+    all other figures null."""
+    names = found.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    figures = [F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) if t == "bigint" else F.col(c) for c, t in found.dtypes if c != "column_name"]
+    return names.join(F.broadcast(found), "column_name", "left").select("column_name", *figures)
+
+
 def stack_values(df: DataFrame, columns: list[str], value: Callable[[str], Column] | None = None) -> DataFrame:
     """Long form (column_name, value) of the given columns, one row per input row and column.
 

@@ -16,6 +16,7 @@ from sieve.functions.numbers import parse_number
 from sieve.functions.text import strip
 from sieve.operators.metrics import (
     dtypes,
+    for_each_column,
     numeric_columns,
     per_column,
     per_value,
@@ -58,6 +59,7 @@ def column_profile(df: DataFrame, dataset: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("value").cast("bigint").alias("distinct_count"),
     )
+    out = for_each_column(out, df.columns)
     type_map = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(spark_type_name(types[c])))])
     return out.select(
         F.lit(dataset).alias("dataset"),
@@ -91,6 +93,7 @@ def numeric_profile(df: DataFrame, dataset: str, columns: list[str] | None = Non
         F.kurtosis(x).alias("kurtosis"),
         F.count_if(x == 0).alias("zeros"),
     )
+    out = for_each_column(out, columns)
     quantiles = exact_quantiles(df, {c: numeric_value(c, types[c]) for c in columns}, [0.05, 0.5, 0.95])
     by_column = F.create_map(*[v for c, q in quantiles.items() for v in (F.lit(c), F.array(*map(F.lit, q or [None] * 3)).cast("array<double>"))])
     out = out.withColumn("q", F.element_at(by_column, F.col("column_name")))
@@ -181,9 +184,8 @@ def value_frequencies(df: DataFrame, columns: list[str], include_null: bool = Tr
 def duplicate_value_rows(df: DataFrame, dataset: str) -> DataFrame:
     """Rows whose value occurs in two or more rows of the column (nulls form one group)."""
     freq = value_frequencies(df, df.columns)
-    return freq.groupBy("column_name").agg(
-        F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).cast("bigint").alias("duplicate_value_rows")
-    ).select(F.lit(dataset).alias("dataset"), "column_name", "duplicate_value_rows")
+    repeated = freq.groupBy("column_name").agg(F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).cast("bigint").alias("duplicate_value_rows"))
+    return for_each_column(repeated, df.columns).select(F.lit(dataset).alias("dataset"), "column_name", "duplicate_value_rows")
 
 
 def top_values(df: DataFrame, dataset: str, columns: list[str] | None = None, k: int = 5) -> DataFrame:
