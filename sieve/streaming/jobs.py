@@ -28,12 +28,15 @@ HOUR_US = 3_600_000_000
 LONG_AGO_US = -(2**60)  # before every event time
 
 
-def stream_source(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over a landing table (a file or a folder of files) with its declared schema."""
+def stream_source(spark: SparkSession, base: str, name: str, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """A file stream over a landing table (a file or a folder of files) with its declared schema.
+    A micro-batch takes up to ``max_files`` files, or files of up to ``max_bytes`` in all."""
     ensure_utc(spark)
     reader = spark.readStream.schema(LANDING_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # The one-character class makes the path a glob, which the file source accepts for a
     # single file as well as for a folder.
     return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")
@@ -232,18 +235,21 @@ def stream_profile_windows(spark: SparkSession, base: str, out_dir: str | None =
 
 
 def stream_profile_windows_watermark(spark: SparkSession, base: str, out_dir: str | None = None,
-                                     delay: str = "2 days", max_files: int = 1) -> DataFrame:
+                                     delay: str = "2 days", max_files: int | None = None, max_bytes: int = 128 << 20) -> DataFrame:
     """Hourly event-time profile of order events with Spark's own watermark: late events are
     dropped once the watermark (largest event time of earlier micro-batches minus ``delay``)
     has passed their window, windows are emitted once in append mode, and re-delivered
     payloads are dropped within the watermark.  Windows not yet closed when the input ends
-    stay in the checkpointed state and are emitted by a later run."""
+    stay in the checkpointed state and are emitted by a later run.
+
+    Each micro-batch costs a commit of the whole state, so batches are cut by ``max_bytes``: their
+    number follows the amount of data, however many files hold it.  ``max_files`` cuts by files instead."""
     out_dir = out_dir or run_dir(spark, "stream_profile_watermark")
     v = parsed_payload(F.col("payload"))
     events = (
-        stream_source(spark, base, "landing_events", max_files=max_files)
+        stream_source(spark, base, "landing_events", max_files, max_bytes)
         .select(
-            "payload",
+            F.unhex(F.sha2("payload", 256)).alias("digest"),  # the state keeps it for each event: far smaller than the payload
             F.try_variant_get(v, "$.event_time", "timestamp").alias("event_time"),
             F.coalesce(is_json_object(v) & F.schema_of_variant(F.try_variant_get(v, "$.order", "variant")).startswith("OBJECT"),
                        F.lit(False)).alias("is_order"),
@@ -251,7 +257,7 @@ def stream_profile_windows_watermark(spark: SparkSession, base: str, out_dir: st
         )
         .where(F.col("is_order") & F.col("event_time").isNotNull())
         .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["payload"])
+        .dropDuplicatesWithinWatermark(["digest"])
     )
     windows = events.groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("events"),

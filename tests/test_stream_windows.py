@@ -110,3 +110,17 @@ def test_first_deliveries_do_not_depend_on_batches(spark, out_dir, parts):
 def test_no_events(spark, out_dir):
     write_in_parts([(1, "made_up.jsonl", 1, "{", START)], out_dir, 1)
     assert jobs.stream_profile_windows(spark, out_dir, f"{out_dir}/run").count() == 0
+
+
+def test_batches_with_a_watermark_follow_the_amount_of_data(spark, tmp_path):
+    """Files that arrive together are one batch, so none of their hours comes too late."""
+    lines = made_up_lines()
+    write_in_parts(lines, str(tmp_path / "in"), 6)
+    found = jobs.stream_profile_windows_watermark(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    events = [json.loads(p) for *_, p, _ in lines if p and "order" in p]
+    times = {e["order"]["order_id"]: dt.datetime.fromisoformat(e["event_time"]) for e in events}
+    closed = max(times.values()) - 2 * DAY
+    hours = [t.replace(minute=0) for t in times.values()]
+    expected = {h.replace(tzinfo=None): hours.count(h) for h in hours if h + dt.timedelta(hours=1) <= closed}
+    assert {row.window_start: row.events for row in found.collect()} == expected
+    assert len([f for f in os.listdir(tmp_path / "out/_checkpoint/commits") if f.isdigit()]) <= 2
