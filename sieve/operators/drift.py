@@ -1,6 +1,6 @@
 """Drift between loads, profile snapshots and version diffs.
 
-Daily profiles are one grouped aggregation by load day (all columns at once); comparing a
+Daily profiles count each value by load day and column; comparing a
 day with the previous load day is a ``lag`` over the per-column series, which is small
 (one row per day and column).
 """
@@ -9,29 +9,37 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sieve.operators.metrics import dtypes
 
 _PROFILE = "struct<null_share:double,types:array<string>,numbers:bigint,mean:double,std:double>"
 
 
 def daily_profile(df: DataFrame, day: Column, columns: list[str], mean_columns: list[str]) -> DataFrame:
     """(batch_date, column_name, rows, nulls, distinct, mean) per load day and column."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.count_distinct(F.col(c)).alias(f"d{i}")]
-        if c in mean_columns:
-            x = F.col(c).cast("double")
-            aggs.append(F.avg(F.when(~F.isnan(x), x)).alias(f"m{i}"))
-    by_day = df.groupBy(day.alias("batch_date")).agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("nulls"),
-            F.col(f"d{i}").cast("bigint").alias("distinct"),
-            (F.col(f"m{i}") if c in mean_columns else F.lit(None)).cast("double").alias("mean"),
-        )
-        for i, c in enumerate(columns)
-    ])
-    return by_day.select("batch_date", F.col("rows").cast("bigint"), F.inline(rows))
+    types = dtypes(df)
+
+    def as_text(c: str) -> Column:
+        x = F.col(c)
+        return (x + F.lit(0.0) if isinstance(types[c], (T.DoubleType, T.FloatType)) else x).cast("string")  # -0.0 is 0.0
+
+    # each value is counted with its day and column first, so no task holds wide rows or sets of values
+    dated = df.withColumn("batch_date", day)
+    values = dated.select("batch_date", F.inline(F.array(*[F.struct(F.lit(i).alias("i"), as_text(c).alias("value")) for i, c in enumerate(columns)])))
+    counted = values.groupBy("batch_date", "i", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counted.groupBy("batch_date", "i").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"), F.count("value").alias("distinct"))
+    wanted = [(i, c) for i, c in enumerate(columns) if c in mean_columns]
+    if wanted:
+        number = lambda c: F.col(c).cast("double")
+        means = dated.groupBy("batch_date").agg(*[F.avg(F.when(~F.isnan(number(c)), number(c))).alias(f"m{i}") for i, c in wanted])
+        means = means.select("batch_date", F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"m{i}").alias("mean")) for i, _ in wanted])))
+        counts = counts.unionByName(means, allowMissingColumns=True).groupBy("batch_date", "i").agg(*[F.max(c).alias(c) for c in ("rows", "nulls", "distinct", "mean")])
+    else:
+        counts = counts.withColumn("mean", F.lit(None).cast("double"))
+    name = F.element_at(F.array(*map(F.lit, columns)), F.col("i") + 1)
+    return counts.select("batch_date", "rows", name.alias("column_name"), "nulls", "distinct", "mean")
 
 
 def day_over_day(profile: DataFrame, row_change: float = 0.15, null_change: float = 0.08,
