@@ -21,6 +21,7 @@ from sieve.functions.numbers import clean_double, parse_amount
 from sieve.functions.phone import digits_only, national_phone
 from sieve.operators.metrics import one_row
 from sieve.operators.quantiles import exact_quantiles
+from sieve.session import cut_lineage
 
 # Lower-case spellings read as true / false.
 TRUE_TOKENS = ["true", "yes", "y", "1", "t", "on", "active"]
@@ -138,10 +139,11 @@ def referential_modes(child: DataFrame, parent_keys: DataFrame, key: str, unknow
     """Orphan handling: flag, reject_orphans, null_fill_fk, unknown_member.
 
     ``parent_keys`` holds the distinct parent keys in column ``key``; the child is joined to it
-    once (left join with a marker) and every mode is a projection of that join."""
-    marked = child.join(parent_keys.select(F.col(key), F.lit(True).alias("_has_parent")), key, "left")
+    once (left join with a marker) and every mode is a projection of that join, which is written for them.
+    Tasks keep their share of the parent keys and let the child's rows pass, however many have one key or none."""
+    marked = child.join(parent_keys.select(F.col(key), F.lit(True).alias("_has_parent")).hint("shuffle_hash"), key, "left")
     is_orphan = F.col(key).isNotNull() & F.col("_has_parent").isNull()
-    flagged = marked.withColumn("is_orphan", is_orphan).drop("_has_parent")
+    flagged = cut_lineage(marked.withColumn("is_orphan", is_orphan).drop("_has_parent"), "orphans")
     return {
         "flag": flagged,
         "reject_orphans": flagged.where(~F.col("is_orphan")),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sieve.operators import drift
+from sieve.operators import cleaning, drift
 
 
 def plan(df) -> str:
@@ -21,3 +21,10 @@ def test_daily_profile_counts_values_without_repeating_wide_rows(spark):
         (2, "amount"): (2, 1, 1, 4.0), (None, "name"): (1, 0, 1, None), (None, "amount"): (1, 0, 1, 1.0),
     }
     assert "Expand" not in plan(profile)
+
+
+def test_orphan_modes_share_one_join(spark):
+    child = spark.createDataFrame([(1, "a"), (2, "x"), (3, None)], "line int, key string")
+    modes = cleaning.referential_modes(child, spark.createDataFrame([("a",)], "key string"), "key")
+    assert {m: sorted(map(tuple, df.select("line", "is_orphan").collect())) for m, df in modes.items()}["flag"] == [(1, False), (2, True), (3, False)]
+    assert not any("Join" in plan(df) for df in modes.values())
