@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sieve.functions.phone import digits_only
 from sieve.functions.text import col_, strip
 
-# Patterns searched anywhere inside free text, by kind of personal data.
+# Patterns searched anywhere inside free text, by kind of personal data.  They begin with one character
+# of what comes first: a run there would be tried from each of its characters, in quadratic time.
 FREE_TEXT_PATTERNS = {
-    "email": r"(?U)[^@\s]+@[^@\s]+\.[A-Za-z]{2,}",
-    "phone": r"(?U)\+?\d[\d -]{8,}\d",
+    "email": r"(?U)[^@\s]@[^@\s]+\.[A-Za-z]{2,}",
+    "phone": r"(?U)\d[\d -]{8,}\d",
     "aadhaar": r"(?U)\b\d{4} ?\d{4} ?\d{4}\b",
     "pan": r"(?U)\b[A-Z]{5}\d{4}[A-Z]\b",
 }

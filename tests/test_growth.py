@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
-from sieve.operators import cleaning, drift
+from sieve.operators import checks, cleaning, drift
 
 
 def plan(df) -> str:
@@ -23,6 +25,14 @@ def test_daily_profile_counts_values_without_repeating_wide_rows(spark):
     assert "Expand" not in plan(profile)
 
 
+def test_long_texts_are_searched_in_linear_time(spark):
+    df = spark.createDataFrame([("a" * 400_000,), ("write to b@made-up.example",), (None,)], "note string")
+    began = time.monotonic()
+    hits = {r.kind: r.hits for r in checks.free_text_pii(df, "notes", "note").collect()}
+    assert hits == {"email": 1, "phone": 0, "aadhaar": 0, "pan": 0}
+    assert time.monotonic() - began < 20
+
+
 def test_orphan_modes_share_one_join(spark):
     child = spark.createDataFrame([(1, "a"), (2, "x"), (3, None)], "line int, key string")
     modes = cleaning.referential_modes(child, spark.createDataFrame([("a",)], "key string"), "key")
