@@ -237,19 +237,22 @@ def suggest_rules(df: DataFrame, dataset: str, least_share: float = 0.9) -> list
     types = {c: t for c, t in dtypes(df).items() if t.simpleString() not in ("boolean",) and not isinstance(t, (T.ArrayType, T.StructType, T.MapType))}
     number = {c: parse_number(value_text(c)) for c, t in types.items() if "timestamp" not in t.simpleString()}
     date = {c: as_timestamp(c, t.simpleString()) for c, t in types.items() if t.simpleString() == "string" or "timestamp" in t.simpleString()}
-    first = one_row(df.agg(
+    # every value is parsed once for all the counts that use it
+    parsed = df.select(*types, *[x.alias(f"as_number_{c}") for c, x in number.items()], *[x.alias(f"as_date_{c}") for c, x in date.items()])
+    first = one_row(parsed.agg(
         *[F.count(c).alias(f"n_{c}") for c in types],
-        *[F.count(x).alias(f"number_{c}") for c, x in number.items()],
-        *[F.count_if(x >= 0).alias(f"positive_{c}") for c, x in number.items()],
-        *[F.count(x).alias(f"date_{c}") for c, x in date.items()],
+        *[F.count(f"as_number_{c}").alias(f"number_{c}") for c in number],
+        *[F.count_if(F.col(f"as_number_{c}") >= 0).alias(f"positive_{c}") for c in number],
+        *[F.count(f"as_date_{c}").alias(f"date_{c}") for c in date],
     ))
     most = lambda part, whole: whole > 0 and part >= least_share * whole
     dates = [c for c in date if most(first[f"date_{c}"], first[f"n_{c}"])]
     pairs = [(a, b) for i, a in enumerate(dates) for b in dates[i + 1 :]]
     rules = []
     if pairs:
-        counts = one_row(df.agg(*[F.count_if(sign * F.unix_micros(date[a]) < sign * F.unix_micros(date[b])).alias(f"{name}_{i}")
-                                  for i, (a, b) in enumerate(pairs) for name, sign in (("up", 1), ("down", -1))]))
+        moments = df.select(*[F.unix_micros(date[c]).alias(c) for c in dates])
+        counts = one_row(moments.agg(*[F.count_if(sign * F.col(a) < sign * F.col(b)).alias(f"{name}_{i}")
+                                       for i, (a, b) in enumerate(pairs) for name, sign in (("up", 1), ("down", -1))]))
         for i, (a, b) in enumerate(pairs):
             up, down = counts[f"up_{i}"], counts[f"down_{i}"]
             for before, after, kept in ((a, b, up), (b, a, down)):
@@ -269,6 +272,10 @@ def suggested_rule_checks(spark: SparkSession, base: str) -> DataFrame:
         suggested = suggest_rules(df, t)
         if not suggested:
             continue
+        types = dtypes(df)
+        dates = {c for r in suggested if r["rule_type"] == "date_order" for c in (r["column_name"], r["params"]["before"])}
+        # dates are parsed once for all the rules that compare them
+        df = df.select(*[as_timestamp(c, t.simpleString()).alias(c) if c in dates else c for c, t in types.items()])
         one = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(rule_predicate(df, r)).alias(f"r{k}") for k, r in enumerate(suggested)])
         rows = F.array(*[
             F.struct(F.lit(t).alias("dataset"), F.lit(r["rule_type"]).alias("rule_type"), F.lit(r["column_name"]).alias("column_name"),
