@@ -12,7 +12,7 @@ from sieve.operators.profile import value_frequencies
 from sieve.operators.semantics import semantic_types
 
 LONGEST_PATTERN = 40
-EMAIL_WITHIN = r"[^\s@\"]+@[^\s@\"]+\.[a-zA-Z]{2,}"
+EMAIL_WITHIN = r"[^\s@\"]@[^\s@\"]+\.[a-zA-Z]{2,}"
 # Kinds that semantic typing recognises by the form of single values.
 FORMS = ["uuid", "email", "url", "ip_address", "date", "national_id", "boolean_like", "phone"]
 

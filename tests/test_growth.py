@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from sieve.functions.text import WS, strip
 from sieve.operators import checks, cleaning, drift
 
 
@@ -38,3 +39,9 @@ def test_orphan_modes_share_one_join(spark):
     modes = cleaning.referential_modes(child, spark.createDataFrame([("a",)], "key string"), "key")
     assert {m: sorted(map(tuple, df.select("line", "is_orphan").collect())) for m, df in modes.items()}["flag"] == [(1, False), (2, True), (3, False)]
     assert not any("Join" in plan(df) for df in modes.values())
+
+
+def test_strip_removes_all_white_space_characters(spark):
+    texts = spark.createDataFrame([(chr(i) + "a b" + chr(i) * 2,) for i in range(1, 0xD800)], "t string")
+    differ = texts.where(strip("t") != F.regexp_replace("t", rf"(?U)^{WS}+|{WS}+$", ""))
+    assert differ.count() == 0
