@@ -75,6 +75,22 @@ def test_near_duplicates_against_brute_force(spark):
     assert len(set(got) & set(expected)) >= 0.9 * len(expected)
 
 
+def test_only_texts_nearly_alike_become_candidates(spark):
+    rng = random.Random(5)
+    # made-up contacts for the test: few names and one city and mail domain, so that most texts share many shingles
+    texts = set()
+    for _ in range(400):
+        name = rng.choice(["Asha Rao", "Ravi Iyer", "Meera Khan"])
+        phone = "".join(str(rng.randint(0, 9)) for _ in range(24))
+        texts.add(" ".join(sorted(f"{name} {name.lower().replace(' ', '.')}@mail.test {phone} Pune".split())))
+    near = {t.replace("Pune", "Pune1") for t in sorted(texts)[:40]}
+    df = spark.createDataFrame([(t,) for t in sorted(texts | near)], "s string")
+    hashed = {r.tid: r.s for r in df.select("s", F.xxhash64("s").alias("tid")).collect()}
+    found = [(hashed[r.ta], hashed[r.tb]) for r in neardup.candidate_pairs(df, 0.92, 40, 4).collect()]
+    assert len({frozenset(p) for p in found if p[0].replace("Pune1", "Pune") == p[1].replace("Pune1", "Pune")}) == len(near)
+    assert len(found) < 800  # of 26,000 pairs with the same name
+
+
 def test_orphans_and_sides(spark):
     parent = spark.createDataFrame([(1,), (2,), (None,)], "id bigint")
     child = spark.createDataFrame([(1,), (3,), (3,), (None,), (4,)], "id bigint")
