@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sieve.operators.metrics import dtypes
+from sieve.operators.metrics import dtypes, union_all
 
 _PROFILE = "struct<null_share:double,types:array<string>,numbers:bigint,mean:double,std:double>"
 
@@ -24,9 +24,10 @@ def daily_profile(df: DataFrame, day: Column, columns: list[str], mean_columns:
         x = F.col(c)
         return (x + F.lit(0.0) if isinstance(types[c], (T.DoubleType, T.FloatType)) else x).cast("string")  # -0.0 is 0.0
 
-    # each value is counted with its day and column first, so no task holds wide rows or sets of values
+    # each value is counted with its day and column first, so no task holds wide rows or sets of values;
+    # columns are read one by one, so a task holds the values of one column of its part of the table
     dated = df.withColumn("batch_date", day)
-    values = dated.select("batch_date", F.inline(F.array(*[F.struct(F.lit(i).alias("i"), as_text(c).alias("value")) for i, c in enumerate(columns)])))
+    values = union_all([dated.select("batch_date", F.lit(i).alias("i"), as_text(c).alias("value")) for i, c in enumerate(columns)])
     counted = values.groupBy("batch_date", "i", "value").agg(F.count(F.lit(1)).alias("n"))
     counts = counted.groupBy("batch_date", "i").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"), F.count("value").alias("distinct"))

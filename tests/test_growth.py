@@ -26,6 +26,14 @@ def test_daily_profile_counts_values_without_repeating_wide_rows(spark):
     assert "Expand" not in plan(profile)
 
 
+def test_daily_profile_counts_one_column_at_a_time(spark):
+    df = spark.createDataFrame([(1, "a", 2), (1, "a", 3), (2, None, 3)], "day int, name string, amount int")
+    profile = drift.daily_profile(df, F.col("day"), ["name", "amount"], [])
+    assert sorted((r.batch_date, r.column_name, r.rows, r.nulls, r.distinct) for r in profile.collect()) == [
+        (1, "amount", 2, 0, 2), (1, "name", 2, 0, 1), (2, "amount", 1, 0, 1), (2, "name", 1, 1, 0)]
+    assert "Generate" not in plan(profile)  # rows are not turned into one row for each column
+
+
 def test_long_texts_are_searched_in_linear_time(spark):
     df = spark.createDataFrame([("a" * 400_000,), ("write to b@made-up.example",), (None,)], "note string")
     began = time.monotonic()
