@@ -153,10 +153,11 @@ def string_length_outliers(df: DataFrame, dataset: str, z: float = 4.0, min_n: i
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def case_variants(df: DataFrame, dataset: str, min_values: int = 10) -> DataFrame:
-    """Values that differ only by letter case, with their spellings, per string column."""
+def case_variants(df: DataFrame, dataset: str, min_values: int = 10, freq: DataFrame | None = None) -> DataFrame:
+    """Values that differ only by letter case, with their spellings, per string column.
+    ``freq`` holds the value frequencies of all columns, if they are known already."""
     cols = string_columns(df)
-    freq = value_frequencies(df, cols, include_null=False)
+    freq = value_frequencies(df, cols, include_null=False) if freq is None else freq.where(F.col("value").isNotNull() & F.col("column_name").isin(cols))
     counts = per_column(df, cols, lambda c, t: {"n": F.count(F.col(c))}, {"n": "bigint"}).where(F.col("n") >= min_values)
     groups = freq.groupBy("column_name", F.lower("value").alias("lower_value")).agg(
         F.sort_array(F.collect_list("value")).alias("spellings"), F.sum("count").cast("bigint").alias("rows")
@@ -185,10 +186,12 @@ def ambiguous_booleans(df: DataFrame, dataset: str, min_variants: int = 3, min_c
     )
 
 
-def systematic_placeholders(df: DataFrame, dataset: str, min_values: int = 20, top: int = 5, min_share: float = 0.05) -> DataFrame:
-    """Frequent values (top five of a column) that look like placeholders, with their ``rows``."""
+def systematic_placeholders(df: DataFrame, dataset: str, min_values: int = 20, top: int = 5, min_share: float = 0.05,
+                            freq: DataFrame | None = None) -> DataFrame:
+    """Frequent values (top five of a column) that look like placeholders, with their ``rows``.
+    ``freq`` holds the value frequencies of all columns, if they are known already."""
     cols = string_columns(df)
-    freq = value_frequencies(df, cols, include_null=False)
+    freq = value_frequencies(df, cols, include_null=False) if freq is None else freq.where(F.col("value").isNotNull() & F.col("column_name").isin(cols))
     # non-null rows per column come from an aggregate (one row per column, broadcast); the
     # top-k filter on the window lets Spark keep only k rows per column and task
     totals = freq.groupBy("column_name").agg(F.sum("count").alias("non_null"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sieve.operators import checks, distribution, profile
-from sieve.operators.scoring import table_issues
+from sieve.operators.scoring import IssueCheck, table_issues
 from sieve.plans.assess import assess_landing_tables
 from sieve.plans.scoring import with_event_checks
 from sieve.sources.landing import LANDING_TABLES, read_table
@@ -60,3 +60,14 @@ def test_shares_come_with_their_rows(spark, issues):
     assert [(r["column_name"], r["rows"]) for r in checks.mixed_numeric_text(df, "t").collect()] == [("a", 40)]
     assert [(r["column_name"], r["rows"]) for r in distribution.systematic_placeholders(df, "t").collect()] == [("b", 25)]
     assert [(r["column_name"], r["rows"]) for r in profile.low_variance(df, "t").collect()] == [("c", 100)]
+
+
+def test_checks_share_counted_values(spark):
+    df = spark.createDataFrame([("xxx" if i % 4 == 0 else "Xy" if i % 2 else "xY", "same", i) for i in range(100)], "a string, b string, n int")
+    freq = profile.value_frequencies(df, df.columns)
+    for check in (profile.low_variance, distribution.case_variants, distribution.systematic_placeholders):
+        known = check(df, "t", freq=freq).collect()
+        assert known and sorted(known, key=str) == sorted(check(df, "t").collect(), key=str)
+    counts, summary = table_issues(df, "t", [IssueCheck("odd", "n", "high", F.col("n") % 2 == 1, "numeric")])
+    assert (counts.first()["rows"], summary.first()["rows"], summary.first()["high_rows"]) == (50, 100, 50)
+    assert "Aggregate" not in summary._jdf.queryExecution().executedPlan().toString()  # the table is not counted again
